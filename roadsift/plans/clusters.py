@@ -26,10 +26,14 @@ MAX_ROUNDS = 20
 ANOMALY_BOUND = 5.0
 
 
+def points_of(table: DataFrame) -> DataFrame:
+    """Training rows of a cleaned table with all 11 features present."""
+    return table.where(F.col("is_train")).dropna(subset=S.FEATURES)
+
+
 def training_points(spark: SparkSession, base_path: str) -> DataFrame:
     """Training rows of the cleaned table with all 11 features present."""
-    table = S.feature_table(spark, base_path)
-    return table.where(F.col("is_train")).dropna(subset=S.FEATURES)
+    return points_of(S.feature_table(spark, base_path))
 
 
 def fixed_centres(points: DataFrame) -> list[list[float]]:
@@ -68,7 +72,11 @@ def fitted_centres(points: DataFrame) -> list[list[float]]:
 
 def fatality_kmeans_report(spark: SparkSession, base_path: str) -> DataFrame:
     """K-means centres with sizes, total squared error and the +-5 coordinate flags."""
-    points = training_points(spark, base_path)
+    return kmeans_report(training_points(spark, base_path))
+
+
+def kmeans_report(points: DataFrame) -> DataFrame:
+    """(cluster, feature, center, size, cost, flagged) of a k-means fit on ``points``."""
     centres = fitted_centres(points)
     profile = cluster_profile(points, S.FEATURES, centres)
     cost = cluster_cost(points, S.FEATURES, centres).select("cost").scalar()

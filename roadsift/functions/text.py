@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Ship this small module to Python workers by value, so the UDF runs even where the package
+# itself is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SPACES = re.compile(r"\s+")
 
 

@@ -71,8 +71,9 @@ def hour_of_day(time_text: str | Column = "Time") -> Column:
     """Hour (0-23) of a ``H:MM`` / ``HH:MM`` time text; null if absent or invalid."""
     t = _col(time_text)
     ok = t.rlike(_TIME_PATTERN)
-    hour = F.regexp_extract(t, _TIME_PATTERN, 1).cast("int")
-    minute = F.regexp_extract(t, _TIME_PATTERN, 2).cast("int")
+    # try_cast: a non-matching text extracts as '' and must not fail under ANSI casts.
+    hour = F.regexp_extract(t, _TIME_PATTERN, 1).try_cast("int")
+    minute = F.regexp_extract(t, _TIME_PATTERN, 2).try_cast("int")
     valid = ok & hour.between(0, 23) & minute.between(0, 59)
     return F.when(valid, hour)
 
@@ -84,7 +85,7 @@ def accident_timestamp(date_col: str | Column, time_text: str | Column = "Time")
     """
     t = _col(time_text)
     hour = hour_of_day(t)
-    minute = F.regexp_extract(t, _TIME_PATTERN, 2).cast("int")
+    minute = F.regexp_extract(t, _TIME_PATTERN, 2).try_cast("int")
     d = _col(date_col)
     return F.when(
         d.isNotNull() & hour.isNotNull(),

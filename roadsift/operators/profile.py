@@ -69,12 +69,20 @@ def target_correlations(df: DataFrame, target: str, cols: Sequence[str],
     if nulls not in ("zero", "pairwise"):
         raise ValueError("nulls must be 'zero' or 'pairwise'")
 
-    def side(c: str):
-        x = F.col(c).cast("double")
-        return F.coalesce(x, F.lit(0.0)) if nulls == "zero" else x
-
-    aggs = [F.corr(side(target), side(c)).alias(c) for c in cols]
-    wide = df.agg(*aggs)
+    def pair(c: str):
+        x, y = F.col(c).cast("double"), F.col(target).cast("double")
+        if nulls == "zero":
+            return F.coalesce(x, F.lit(0.0)), F.coalesce(y, F.lit(0.0))
+        both = x.isNotNull() & y.isNotNull()
+        return F.when(both, x), F.when(both, y)
+
+    def pearson(c: str):
+        # covar / (sd * sd) with try_divide: a constant side gives null instead of raising a
+        # division by zero (corr does raise under ANSI mode).
+        x, y = pair(c)
+        return F.try_divide(F.covar_pop(y, x), F.stddev_pop(y) * F.stddev_pop(x))
+
+    wide = df.agg(*[pearson(c).alias(c) for c in cols])
     return _long(wide, cols, "r").select(
         "column", F.when(~F.isnan("r"), F.col("r")).alias("r"))
 

@@ -19,8 +19,9 @@ STREAM_REVISED_ACCIDENTS_SQL = """
 WITH d AS (SELECT DISTINCT Accident_Index, loaded_at, Accident_Severity FROM accidents
            WHERE Accident_Index IS NOT NULL)
 SELECT Accident_Index, count(*)::BIGINT AS deliveries, min(loaded_at) AS first_loaded_at,
-       max(loaded_at) AS last_loaded_at, arg_min(Accident_Severity, loaded_at) AS first_severity,
-       arg_max(Accident_Severity, loaded_at) AS last_severity
+       max(loaded_at) AS last_loaded_at,
+       (list(Accident_Severity ORDER BY loaded_at ASC))[1] AS first_severity,
+       (list(Accident_Severity ORDER BY loaded_at DESC))[1] AS last_severity
 FROM d GROUP BY 1 HAVING count(*) >= 2
 """
 

@@ -23,6 +23,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Extra settings for large clusters (on top of RECOMMENDED_CONF): start with many shuffle
+# partitions and let AQE coalesce them toward the advisory size, split skewed partitions, and
+# read Parquet in splits that fit comfortably in executor memory.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)

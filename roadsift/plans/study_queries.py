@@ -161,10 +161,40 @@ def train_only_imputation(spark: SparkSession, base_path: str) -> DataFrame:
     return S.train_only_modes(S.study_sample(spark, base_path))
 
 
+def merged_feature_modes(accidents: DataFrame, vehicles: DataFrame,
+                         casualties: DataFrame) -> dict[str, int | None]:
+    """Modes of the 11 features over all merged rows, without building the merged rows.
+
+    An accident row appears in as many merged rows as its key's child multiplicity
+    (sum over vehicles of vehicle rows x casualty rows); a vehicle row in (accident rows of its
+    key) x (casualty rows of its vehicle). Value counts are those weights summed, so only
+    per-key counts are joined; vehicle values are summed per (key, feature, value) first, which
+    collapses a pile-up before it meets the accident counts.
+    """
+    keyed = F.col(KEY).isNotNull() & F.col(VEHICLE).isNotNull()
+    c = casualties.where(keyed).groupBy(KEY, VEHICLE).agg(F.count(F.lit(1)).alias("c"))
+    m = _child_multiplicity(vehicles, casualties)
+    a = accidents.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("a"))
+    acc = accidents.select(KEY, *[F.col(f).cast("int") for f in S.ACCIDENT_FEATURES]) \
+        .unpivot([KEY], S.ACCIDENT_FEATURES, "column", "value") \
+        .join(m, KEY).groupBy("column", "value").agg(F.sum("m").alias("rows"))
+    veh = vehicles.where(keyed).select(KEY, VEHICLE, *S.VEHICLE_FEATURES) \
+        .unpivot([KEY, VEHICLE], S.VEHICLE_FEATURES, "column", "value") \
+        .join(c, [KEY, VEHICLE]).groupBy(KEY, "column", "value").agg(F.sum("c").alias("w")) \
+        .join(a, KEY).groupBy("column", "value").agg(F.sum(F.col("w") * F.col("a")).alias("rows"))
+    freq = acc.unionByName(veh)
+    valid = F.col("value").isNotNull() & (F.col("value") != F.lit(-1))
+    best = freq.where(valid).groupBy("column").agg(
+        F.max(F.struct(F.col("rows"), (-F.col("value")).alias("neg"), F.col("value"))).alias("b"))
+    found = {r["column"]: r["b"]["value"] for r in best.collect()}
+    return {f: found.get(f) for f in S.FEATURES}
+
+
 def full_mode_imputation(spark: SparkSession, base_path: str) -> DataFrame:
     """All merged rows with -1 replaced by the feature's mode over all merged rows."""
-    merged = S.merged_rows(spark, base_path)
-    modes = collect_modes(merged, S.FEATURES)
+    t = load_exports(spark, base_path)
+    modes = merged_feature_modes(t["accidents"], t["vehicles"], t["casualties"])
+    merged = S.merge_exports(t["accidents"], t["vehicles"], t["casualties"])
     return impute_mode(merged, modes).select(*S.ROW_KEYS, *S.FEATURES)
 
 

@@ -1,11 +1,11 @@
-"""Replay of the study exactly as first written, with Spark's unkeyed seeded samplers.
+"""The study run with Spark's unkeyed seeded samplers instead of keyed draws.
 
-The original recipe sampled each class frame separately with ``sampleBy`` (seed 0), took
-modes that count -1 and null as values (a null mode turns -1 into null), collapsed codes,
-split with ``randomSplit([0.7, 0.3], seed=123)`` and fitted the five models. Spark's seeded
-samplers draw per partition, so on the same input files and partitioning this job chooses
-the same rows every time; on a different layout it chooses different ones. The keyed jobs
-in ``study_queries`` are the layout-independent version.
+This recipe samples each class frame separately with ``sampleBy`` (seed 0), takes modes that
+count -1 and null as values (a null mode turns -1 into null), collapses codes, splits with
+``randomSplit([0.7, 0.3], seed=123)`` and fits the five models. Spark's seeded samplers draw
+per partition, so on the same input files and partitioning the job chooses the same rows
+every time, and on a different layout it chooses different ones. The keyed jobs in
+``study_queries`` are the layout-independent version.
 
 Rows whose features are null after imputation cannot enter a vector and are left out; naive
 Bayes, which needs non-negative counts, also leaves out rows still holding a negative code.
@@ -23,19 +23,19 @@ from roadsift.operators.prepare import assemble_features, collapse_categories
 from roadsift.operators.profile import collect_modes
 from roadsift.plans import study as S
 
-ORIGINAL_SEED = 0
-ORIGINAL_SPLIT_SEED = 123
+SAMPLER_SEED = 0
+SPLITTER_SEED = 123
 
 
-def original_sample(merged: DataFrame) -> DataFrame:
+def unkeyed_class_sample(merged: DataFrame) -> DataFrame:
     """Fatal rows sampled at 1.0 and non-fatal rows at 0.02, each frame on its own (seed 0)."""
     labelled = S.with_label(merged)
-    fatal = labelled.where(F.col(S.LABEL) == 0).sampleBy(S.LABEL, {0: 1.0}, ORIGINAL_SEED)
-    other = labelled.where(F.col(S.LABEL) == 1).sampleBy(S.LABEL, {1: 0.02}, ORIGINAL_SEED)
+    fatal = labelled.where(F.col(S.LABEL) == 0).sampleBy(S.LABEL, {0: 1.0}, SAMPLER_SEED)
+    other = labelled.where(F.col(S.LABEL) == 1).sampleBy(S.LABEL, {1: 0.02}, SAMPLER_SEED)
     return fatal.unionByName(other)
 
 
-def original_cleaning(sample: DataFrame) -> DataFrame:
+def clean_counting_missing(sample: DataFrame) -> DataFrame:
     """Modes counting -1 and null (null smallest on ties); -1 becomes the mode, then collapse."""
     cols = S.FEATURES + [S.LABEL]
     modes = collect_modes(sample, cols, count_sentinel=True)
@@ -45,12 +45,12 @@ def original_cleaning(sample: DataFrame) -> DataFrame:
     return collapse_categories(replaced)
 
 
-def reference_sampler_replay(spark: SparkSession, base_path: str) -> DataFrame:
-    """Per model: test rows and hold-out metrics of the replayed original recipe."""
-    sample = materialize(original_sample(S.merged_rows(spark, base_path)))
-    cleaned = original_cleaning(sample).dropna(subset=S.FEATURES)
+def unkeyed_study_metrics(spark: SparkSession, base_path: str) -> DataFrame:
+    """Per model: test rows and hold-out metrics of the study run with unkeyed samplers."""
+    sample = materialize(unkeyed_class_sample(S.merged_rows(spark, base_path)))
+    cleaned = clean_counting_missing(sample).dropna(subset=S.FEATURES)
     data = assemble_features(cleaned, S.FEATURES)
-    train, test = data.randomSplit([0.7, 0.3], ORIGINAL_SPLIT_SEED)
+    train, test = data.randomSplit([0.7, 0.3], SPLITTER_SEED)
     train, test = materialize(train), materialize(test)
     non_negative = None
     for c in S.FEATURES:

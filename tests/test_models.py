@@ -121,10 +121,10 @@ def test_fixed_centre_laws(spark, sf_mid):
     assert len(per_feature) == 11 and all(r.n == points.count() for r in per_feature)
 
 
-def test_replay_is_repeatable_on_the_same_layout(spark, sf_small):
-    from roadsift.plans.replay import reference_sampler_replay
-    first = sorted(map(tuple, reference_sampler_replay(spark, sf_small).collect()))
-    second = sorted(map(tuple, reference_sampler_replay(spark, sf_small).collect()))
+def test_unkeyed_study_is_repeatable_on_the_same_layout(spark, sf_small):
+    from roadsift.plans.replay import unkeyed_study_metrics
+    first = sorted(map(tuple, unkeyed_study_metrics(spark, sf_small).collect()))
+    second = sorted(map(tuple, unkeyed_study_metrics(spark, sf_small).collect()))
     assert first == second
     assert {r[0] for r in first} == set(models.MODEL_NAMES)
     for r in first:

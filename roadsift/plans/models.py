@@ -9,13 +9,13 @@ with a null or negative feature, as a count model requires.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.ml.functions import vector_to_array
 
 from roadsift.operators import classify as C
 from roadsift.operators.evaluate import classification_metrics, confusion_grid, score_auc
-from roadsift.operators.persist import write_table
+from roadsift.operators.persist import materialize, write_table
 from roadsift.operators.prepare import assemble_features
 from roadsift.operators.profile import collect_modes
 from roadsift.plans import study as S
@@ -152,7 +152,6 @@ def classifier_confusion_grids(spark: SparkSession, base_path: str) -> DataFrame
 
 def score_auc_by_model(spark: SparkSession, base_path: str) -> DataFrame:
     """Per model: AUC of its real score and AUC of its hard prediction."""
-    from roadsift.operators.persist import materialize
     scored = materialize(scored_test_rows(S.feature_table(spark, base_path)))
     real = score_auc(scored, S.LABEL, "score", group=["model"]).withColumnRenamed(
         "auc", "auc_score")

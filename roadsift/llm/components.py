@@ -1,0 +1,36 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .common import saved
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Name each linked node's component by its smallest node.
+
+    ``edges`` has the columns ``a`` and ``b`` of one orderable type; nulls and self-links are
+    ignored. Returns ``node`` and ``root``, one row for every node that has a link. Alternates
+    two steps until nothing changes: link every node's larger neighbours to its smallest
+    neighbour, then its smaller neighbours to the smallest of them. Each step is a join and a
+    minimum, so no node's neighbours ever meet in one place.
+    """
+    links = saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"),
+                                               F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")),
+                          F.bit_xor(F.xxhash64("b", "a"))).first()
+        if state == before or not state[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+                links.select("b", "b").distinct())
+        before = state
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = large.where("a != b").distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = saved(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")

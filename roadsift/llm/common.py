@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but space, tab, line feed, vertical tab, form feed and return.
@@ -45,6 +45,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sampled_ids(ids: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` distinct rows of ``ids`` (first column: the id), chosen by a hash of the id.
+
+    The bound makes the result fit to be sent to every task.
+    """
+    key = ids.columns[0]
+    return ids.where(F.col(key).isNotNull()).dropDuplicates([key]).orderBy(
+        F.xxhash64(key), key).limit(rows)
+
+
+def held_out(id_column: str) -> Column:
+    """Whether a row is kept out of training: a quarter of the ids, told by their CRC."""
+    return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 4 == 2, F.lit(False))
+
+
 def kept(key: object, make: Callable[[], object]) -> object:
     """``make()``, run once for each ``key`` in a Python worker and reused by its later tasks.
 

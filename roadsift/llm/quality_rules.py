@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import WORD_BREAK, read
+from .common import WORD_BREAK, read, sampled_ids
 
 BUCKETS = 1 << 13
 THRESHOLD = -0.5
@@ -45,8 +45,7 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     order of a hash, so that they can be sent to every task. The raw corpus is counted whole.
     Without any trusted text all ratios are 0.
     """
-    ids = (trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct()
-           .orderBy(F.xxhash64("id"), "id").limit(rows).withColumn("good", F.lit(1)))
+    ids = sampled_ids(trusted.select(F.col(id_col).alias("id")), rows).withColumn("good", F.lit(1))
     words = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
     counts = (words.join(F.broadcast(ids), "id", "left")
               .select(F.coalesce("good", F.lit(0)).alias("good"), F.explode("words").alias("word"))

@@ -9,6 +9,7 @@ mean log ratio reaches a fixed threshold. Every count is over whole texts.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,39 @@ def _grams(word: Column) -> tuple[Column, Column]:
             F.pmod(F.hash(F.substring(word, -3, 3), F.lit(1)), F.lit(BUCKETS)))
 
 
-def _doubled(hashes: str, length: int) -> Column:
-    """Hashes of runs twice as long, each from the hashes of two that follow each other."""
-    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + length)))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is named and wherever
+    Spark moves the expression."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _repeated(words: Column) -> Column:
+    """How many words lie in a run of 8 that the text has twice or more."""
+    def doubled(hashes: Column, length: int) -> Column:
+        # Hashes of runs twice as long, each from those of two runs that follow each other.
+        return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + length)))
+
+    def covered(places: Column) -> Column:
+        return F.aggregate(F.transform(places, lambda p, k: F.least(
+            F.lit(_RUN), F.coalesce(F.get(places, k + 1) - p, F.lit(_RUN)))),
+            F.lit(0).cast("long"), lambda total, n: total + n)
+
+    def again(ordered: Column) -> Column:
+        # Places of hashes that equal a neighbour's once sorted.
+        def same(x: Column, k: Column) -> Column:
+            return F.coalesce(x.h == F.get(ordered, k).h, F.lit(False))
+
+        return F.sort_array(F.transform(F.filter(
+            ordered, lambda x, k: same(x, k + 1) | same(x, k - 1)), lambda x: x.i))
+
+    def count(runs: Column) -> Column:
+        pairs = F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+        return F.when(F.size(F.array_distinct(runs)) < F.size(runs), _let(
+            F.sort_array(pairs), lambda x: _let(again(x), covered))).otherwise(F.lit(0).cast("long"))
+
+    twos = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
+    eights = _let(twos, lambda x: _let(doubled(x, 2), lambda y: doubled(y, 4)))
+    return _let(F.slice(eights, F.lit(1), F.greatest(F.lit(0), F.size(words) - (_RUN - 1))), count)
 
 
 def fit_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
@@ -72,47 +103,34 @@ def apply_rules(docs: DataFrame, ratios: list[float], text_col: str = "text",
     names = [c for c in docs.columns if c.lower() not in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "ratio", "kept")]
-    row = F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)]).alias("row")
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     weights = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
-    step = docs.select(
-        row, _words(text).alias("words"), lines.alias("lines"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias(
-            "n_symbols"))
-    step = step.select(
-        "row", "n_symbols", F.size("words").cast("long").alias("n_words"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        (F.aggregate("words", F.lit(0.0), lambda total, w: total + sum(
-            F.get(weights, g) for g in _grams(w))) / F.nullif(
-                2 * F.size("words"), F.lit(0))).alias("ratio"),
-        F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1))).alias("runs"))
-    # A run's hash grows from those of its halves, 2 words to 8; texts too short have none.
-    for half in (2, 4):
-        step = step.select("*", _doubled("runs", half).alias("longer")).drop(
-            "runs").withColumnRenamed("longer", "runs")
-    step = step.select("*", F.slice("runs", F.lit(1), F.greatest(
-        F.lit(0), F.size("runs") - (_RUN - 1))).alias("whole")).drop("runs").withColumnRenamed(
-            "whole", "runs")
-    # Runs found twice, as neighbours once sorted; few texts have any.
-    ordered = F.when(F.size(F.array_distinct("runs")) < F.size("runs"), F.sort_array(F.transform(
-        "runs", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))).alias("ordered")
-    step = step.select("*", ordered).drop("runs")
-    again = F.sort_array(F.transform(F.filter("ordered", lambda x, k: (
-        F.coalesce(x.h == F.get("ordered", k + 1).h, F.lit(False))
-        | F.coalesce(x.h == F.get("ordered", k - 1).h, F.lit(False)))), lambda x: x.i))
-    step = step.select("*", again.alias("again")).drop("ordered")
-    covered = F.aggregate(F.transform("again", lambda p, k: F.least(
-        F.lit(_RUN), F.coalesce(F.get("again", k + 1) - p, F.lit(_RUN)))),
-        F.lit(0).cast("long"), lambda total, n: total + n)
-    step = step.select("*", F.coalesce(covered, F.lit(0)).alias("n_repeat_words")).drop("again")
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return step.select(
-        *[F.col(f"row.c{i}").alias(c) for i, c in enumerate(names)], "n_words", "word_chars",
-        "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "ratio",
-        (~failed & (F.col("ratio") >= threshold)).alias("kept"))
+    def figures(words: Column) -> Column:
+        total = F.aggregate(words, F.lit(0.0), lambda t, w: t + sum(
+            F.get(weights, g) for g in _grams(w)))
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias(
+                "n_symbols"),
+            _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias(
+                "n_dup_lines"),
+            _repeated(words).alias("n_repeat_words"),
+            (total / F.nullif(2 * F.size(words), F.lit(0))).alias("ratio"))
+
+    def judged(x: Column) -> Column:
+        failed = (x.n_words < 20) | (100 * x.n_repeat_words > 30 * x.n_words)
+        return F.struct(
+            *[x[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                      "n_repeat_words")],
+            failed.alias("base_failed"), x.ratio.alias("ratio"),
+            (~failed & (x.ratio >= threshold)).alias("kept"))
+
+    rules = _let(_let(_words(text), figures), judged)
+    return docs.select(*[F.col(f"`{c}`") for c in names], rules.alias("quality rules")).select(
+        *[F.col(f"`{c}`") for c in names], "`quality rules`.*")
 
 
 def trusted_ids(spark: SparkSession, base_path: str) -> DataFrame:

@@ -138,15 +138,16 @@ def pack(docs: DataFrame, definition: str, length: int = LENGTH, end_id: int = 0
     spark, sent = docs.sparkSession, docs.sparkSession.sparkContext.broadcast(definition)
     room = length // GRAIN
 
-    def ids_of(text: str | None) -> bytes:
-        ids = byte_encoding(sent.value).encode_to_numpy(text or "", allowed_special="all")
+    def ids_of(encoding: tiktoken.Encoding, text: str | None) -> bytes:
+        ids = encoding.encode_to_numpy(text or "", allowed_special="all")
         return np.append(ids, end_id).astype("<u4").tobytes()
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = byte_encoding(sent.value)
         for batch in pieces(batches, "text"):
             tokens, whole, rest = [], [], []
             for text in batch.column("text").to_pylist():
-                ids = ids_of(text)
+                ids = ids_of(encoding, text)
                 tokens.append(len(ids) // 4)
                 cut = len(ids) - len(ids) % (4 * length)
                 whole.append([crc32(ids[i:i + 4 * length]) for i in range(0, cut, 4 * length)])
@@ -221,11 +222,12 @@ def pack(docs: DataFrame, definition: str, length: int = LENGTH, end_id: int = 0
     cuts = np.array([*cuts, total], np.int64)
 
     def laid(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = byte_encoding(sent.value)
         for batch in batches:
             out = []
             for doc, text, tokens, tail, rest, at in zip(*(batch.column(c).to_pylist() for c in (
                     "doc_id", "text", "doc_tokens", "tail", "rest", "at")), strict=True):
-                ids = ids_of(text)
+                ids = ids_of(encoding, text)
                 if len(ids) != 4 * tokens or crc32(ids[4 * (tokens - tail):]) != rest:
                     continue
                 inner = cuts[(cuts > at) & (cuts < at + tail)].tolist()

@@ -91,7 +91,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id",
     half = window // 2
     if half < 1:
         raise ValueError("a window has two words at least")
-    spark, width = docs.sparkSession, partitions(docs.sparkSession)
+    width = 2 * partitions(docs.sparkSession)  # small shares: a task holds one whole
     docs = without(docs, "n_words", "n_removed", "removed_spans")
     names = docs.columns
     # Short names of our own, so that no name in the input can clash with a helper column.

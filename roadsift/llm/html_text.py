@@ -2,8 +2,8 @@
 
 The pages of a host are merged into a site style tree: elements with the same styles from the body
 down are one node. A node's importance is the entropy, over the pages that have it, of what it
-shows there, its own text and its arrangement of children: menus, footers and notices say much the
-same everywhere, articles do not. Marked-up meaning counts beside it: it settles nodes that name
+shows there, the text of its whole branch and its arrangement of children: menus, footers and notices
+say much the same everywhere, articles do not. Marked-up meaning counts beside it: it settles nodes that name
 their purpose, and sites with too few pages to compare. Branches of low importance are removed.
 """
 
@@ -44,7 +44,7 @@ _NOISE = re.compile(
 class Node:
     """An element: the hash of its styles from the body down, and what its markup says of it."""
 
-    __slots__ = ("tag", "path", "meaning", "parent", "order", "text")
+    __slots__ = ("tag", "path", "meaning", "parent", "order", "text")  # text: also hashes of branches
 
     def __init__(self, tag: str, style: str, parent: Node | None) -> None:
         self.tag, self.parent = tag, parent
@@ -130,8 +130,8 @@ def _host(url: str | None) -> str:
 def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Importance, 0 to 1, of every node of every site's style tree: ``host``, ``path``, ``weight``.
 
-    It is the larger of two entropies over the pages that have the node, of its text and of its
-    children's arrangement, as a share of the most that so many pages could show. A node seen on
+    It is the larger of two entropies over the pages that have the node, of its branch's text and of
+    its children's arrangement, as a share of the most that so many pages could show. A node seen on
     one page alone has importance 1.
     """
     def shown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,11 +139,13 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
             rows = []
             for url, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 host, looks = _host(url), {}
-                for node in blocks(page or "")[0]:
+                for node in reversed(blocks(page or "")[0]):  # children before their parents
                     if not node.meaning:
                         looks.setdefault(node.path, ([], []))
                         looks[node.path][0].extend(node.text)
                         looks[node.path][1].extend(node.order)
+                        if node.parent and node.text:
+                            node.parent.text.append(xxhash.xxh64_hexdigest("\n".join(node.text)))
                 rows += [(host, path, kind, xxhash.xxh64_intdigest("\n".join(x)) >> 1)
                          for path, look in looks.items() for kind, x in enumerate(look)]
             yield pa.record_batch({

@@ -46,7 +46,7 @@ def byte_encoding(definition: str) -> tiktoken.Encoding:
     return kept(("bytes", hashlib.sha256(definition.encode()).hexdigest()), make)
 
 
-def cutting_patterns(demand: np.ndarray, slack: float = 3e-3, rounds: int = 600,
+def cutting_patterns(demand: np.ndarray, slack: float = 3e-3, rounds: int = 2000,
                      ) -> list[tuple[dict[int, int], float]]:
     """Patterns of sizes, and how often to use each, that cover ``demand`` with fewest sequences.
 

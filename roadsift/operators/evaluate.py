@@ -86,13 +86,13 @@ def classification_metrics(scored: DataFrame, label: str = "label",
 
 
 def score_auc(scored: DataFrame, label: str = "label", score: str = "score",
-              positive: int = 1, group: Sequence[str] = ()) -> DataFrame:
+              positive: int = 1, group: Sequence[str] = (), ranges: int = 256) -> DataFrame:
     """Exact area under the ROC curve of a real-valued score, ties counted as half.
 
     AUC = P(score of a random positive > score of a random negative) + 0.5 P(equal). Rows are
-    first reduced to (score, positives, negatives); the distinct scores are range-partitioned
-    and ranked within each partition, and partition totals (one row per partition, a proven
-    bound) give each partition's offset - so no step sorts all scores in one task.
+    first reduced to (score, positives, negatives); the distinct scores fall into ranges between
+    ``ranges`` boundaries computed once, are ranked within each, and the ranges' totals (a proven
+    bound) give each one's offset - so no step sorts all scores in one task.
     Null when one class is absent.
     """
     g = list(group)
@@ -100,7 +100,11 @@ def score_auc(scored: DataFrame, label: str = "label", score: str = "score",
     by_score = (scored.where(F.col(score).isNotNull())
                 .groupBy(*g, score)
                 .agg(F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg")))
-    ranged = by_score.repartitionByRange(*g, score).withColumn("_part", F.spark_partition_id())
+    cuts = by_score.agg(F.percentile_approx(
+        score, [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or []
+    limits = F.array(*[F.lit(x) for x in sorted(set(cuts))]).cast("array<double>")
+    below = F.aggregate(limits, F.lit(0), lambda n, x: n + (x < F.col(score)).cast("int"))
+    ranged = by_score.withColumn("_part", below)
     local = Window.partitionBy("_part", *g).orderBy(score).rowsBetween(
         Window.unboundedPreceding, -1)
     ranked = ranged.withColumn("neg_before_local", F.coalesce(F.sum("neg").over(local), F.lit(0)))

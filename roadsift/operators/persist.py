@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -25,3 +27,34 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def published(spark: SparkSession, root: str) -> dict[str, str]:
+    """The newest folder of each part of the table under ``root``; empty before the first."""
+    try:
+        log = spark.read.schema("part string, folder string, version long").parquet(f"{root}/published")
+        rows = log.groupBy("part").agg(F.max_by("folder", "version").alias("folder")).collect()
+    except AnalysisException as error:
+        if is_missing(error):
+            return {}
+        raise
+    return {r.part: r.folder for r in rows}
+
+
+def publish(spark: SparkSession, root: str, folder: str, parts: list[str]) -> None:
+    """Make ``folder`` under ``root`` the newest version of ``parts``.
+
+    Call it once the folder is written in full: readers see either the version before or the new
+    one, and a write that broke off leaves a folder that nothing names. One writer at a time.
+    """
+    version = 0
+    if published(spark, root):
+        version = 1 + spark.read.parquet(f"{root}/published").agg(F.max("version")).first()[0]
+    spark.createDataFrame([(p, folder, version) for p in parts],
+                          "part string, folder string, version long").coalesce(1).write.mode(
+        "append").parquet(f"{root}/published")

@@ -1,46 +1,16 @@
-"""Relational operators: projections, filters, joins, counts, sorts and set operations.
+"""Joins on keys and row counts, for jobs that compose them.
 
-Most are deliberately thin: they name a step of the study and leave planning to Catalyst.
-The exception is :func:`salted_join`, which spreads the rows of a few very hot join keys
-(a motorway pile-up can own a large share of all vehicle rows) over many tasks.
+Hot keys (a motorway pile-up can own a large share of all vehicle rows) are left to Spark's
+adaptive skew-join handling, which splits oversized partitions whatever the size of the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HOT = "_roadsift_hot"
-_SALT = "_roadsift_salt"
-
-
-def sql_query(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
-    """Run SQL over DataFrames bound by name, e.g. ``sql_query(spark, "SELECT * FROM {t}", t=df)``."""
-    return spark.sql(text, **tables)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns (old -> new); unknown names are ignored."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop columns by name; unknown names are ignored."""
-    return df.drop(*cols)
-
-
-def select_columns(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    """Keep the given columns, in the given order."""
-    return df.select(*cols)
-
-
-def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
-    """Keep rows where the predicate is true (a null predicate drops the row)."""
-    return df.where(predicate)
-
 
 def join_on_key(left: DataFrame, right: DataFrame, key: str | Sequence[str],
                 how: str = "inner") -> DataFrame:
@@ -57,67 +27,3 @@ def join_on_composite_key(left: DataFrame, right: DataFrame, keys: Sequence[str]
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
     """One-row table with the number of rows."""
     return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def value_counts(df: DataFrame, col: str, name: str = "rows") -> DataFrame:
-    """Rows per distinct value of ``col``; null is its own group."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
-
-
-def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool]) -> DataFrame:
-    """Multi-key sort; ascending keys put nulls first, descending keys nulls last."""
-    order = [F.col(k).asc_nulls_first() if asc else F.col(k).desc_nulls_last()
-             for k, asc in zip(keys, ascending)]
-    return df.orderBy(*order)
-
-
-def top_rows(df: DataFrame, n: int, order_by: Sequence[Column] | None = None) -> DataFrame:
-    """The first ``n`` rows under a total order (planned as a distributed top-k)."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Append tables by column name, keeping duplicates."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.001,
-             min_rows: int = 100_000) -> DataFrame:
-    """Keys owning at least ``min_share`` of all rows and at least ``min_rows`` rows.
-
-    At most ``1 / min_share`` keys can qualify, so the result has a proven size bound and can
-    be broadcast. The per-key counts are combined map-side before the shuffle.
-    """
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    counts = df.where(~any_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = df.select(F.count(F.lit(1))).scalar()
-    return counts.where(
-        (F.col("_rows") >= F.lit(min_share) * total) & (F.col("_rows") >= F.lit(min_rows))
-    ).select(*keys)
-
-
-def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], hot: DataFrame,
-                buckets: int = 64, spread_by: Sequence[str] | None = None,
-                how: str = "inner") -> DataFrame:
-    """Equi-join that splits the rows of hot keys of ``big`` over ``buckets`` tasks.
-
-    ``hot`` lists the hot keys and must be small (see :func:`hot_keys`); it is broadcast.
-    Rows of ``big`` with a hot key get a salt from a hash of ``spread_by`` (deterministic, so a
-    retried task sees the same salt); the rows of ``small`` with that key are copied once per
-    salt. Other keys keep salt 0 and join as usual, so only hot keys pay for the copies.
-    ``how`` must keep ``big`` on the left: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    """
-    on = list(on)
-    flagged = F.broadcast(hot.select(*on).distinct().withColumn(_HOT, F.lit(True)))
-    spread = F.xxhash64(*(spread_by or big.columns))
-    b = big.join(flagged, on, "left").withColumn(
-        _SALT, F.when(F.col(_HOT), F.pmod(spread, F.lit(buckets))).otherwise(F.lit(0))
-    ).drop(_HOT)
-    s = small.join(flagged, on, "left").withColumn(
-        _SALT, F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                         .otherwise(F.array(F.lit(0))))
-    ).drop(_HOT)
-    return b.join(s, on + [_SALT], how).drop(_SALT)

@@ -1,16 +1,18 @@
 """Ingest the three accident exports: declared types, quarantine of unusable keys, typed tables.
 
 Each export is read once and written once, partitioned by ``ingest_outcome``: good rows land in
-``<out>/<table>/ingest_outcome=ok`` (their files hold exactly the export's columns, unchanged)
-and quarantined rows in sibling partitions named for the reason. Each run writes to its own
-new folder, so a re-run never appends to an earlier run's tables.
+``<out>/<run>/<table>/ingest_outcome=ok`` and quarantined rows in sibling partitions named for the
+reason. A run that is complete replaces the one before as the tables that readers see.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadsift.operators.persist import publish, published
 from roadsift.settings import scratch_path
 from roadsift.sources.tables import EXPORT_SCHEMAS, scan_csv
 
@@ -19,35 +21,40 @@ OK = "ok"
 
 
 def quarantine_reason(df: DataFrame, table: str):
-    """Why a row is unusable (null or blank accident key, null vehicle number), else ``ok``."""
+    """Why a row is unusable (bad accident key, null vehicle number, unreadable value), else ``ok``."""
     key = F.col("Accident_Index")
     reason = F.when(key.isNull(), F.lit("null_accident_key")) \
         .when(F.trim(F.regexp_replace(key, r"\s", " ")) == "", F.lit("blank_accident_key"))
     if table != "accidents":
         reason = reason.when(F.col("Vehicle_Reference").isNull(),
                              F.lit("null_vehicle_reference"))
+    if "unreadable" in df.columns:
+        reason = reason.when(F.col("unreadable").isNotNull(), F.lit("unreadable_value"))
     return reason.otherwise(F.lit(OK))
 
 
 def ingest_exports(spark: SparkSession, exports: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write typed, quarantined tables for each export and return per-table row counts."""
-    parts = []
+    parts, run = [], f"run-{uuid.uuid4().hex}"
     for table in EXPORTS:
         df = exports[table]
         tagged = df.withColumn("ingest_outcome", quarantine_reason(df, table))
-        path = f"{out_dir}/{table}"
+        path = f"{out_dir}/{run}/{table}"
         tagged.write.mode("errorifexists").partitionBy("ingest_outcome").parquet(path)
         written = spark.read.parquet(path)
         parts.append(written.agg(
-            F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows_read"),
+            F.lit(table).alias("table_name"), F.lit(df.count()).cast("bigint").alias("rows_read"),
             F.count_if(F.col("ingest_outcome") == OK).alias("rows_written"),
             F.count_if(F.col("ingest_outcome") != OK).alias("rows_quarantined")))
+    publish(spark, out_dir, run, list(EXPORTS))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def written_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """The typed, good rows of one ingested export."""
-    return spark.read.schema(EXPORT_SCHEMAS[table]).parquet(f"{out_dir}/{table}/ingest_outcome={OK}")
+    """The typed, good rows of one export, from the latest complete run."""
+    run = published(spark, out_dir)[table]
+    return spark.read.schema(EXPORT_SCHEMAS[table]).parquet(
+        f"{out_dir}/{run}/{table}/ingest_outcome={OK}")
 
 
 def read_exports(spark: SparkSession, base_path: str, fmt: str = "parquet"
@@ -61,6 +68,6 @@ def read_exports(spark: SparkSession, base_path: str, fmt: str = "parquet"
 
 def ingest_accident_exports(spark: SparkSession, base_path: str,
                             out_dir: str | None = None) -> DataFrame:
-    """Ingest the exports under ``base_path`` into a new output folder; return row counts."""
+    """Ingest the exports under ``base_path`` into ``out_dir``; return row counts."""
     out = out_dir or scratch_path(spark, "ingest")
     return ingest_exports(spark, read_exports(spark, base_path), out)

@@ -1,7 +1,7 @@
 """Data-quality checks on the three exports: orphans, repeats, key layout, count mismatches.
 
-Checks that look up accident keys salt the few hot keys (a pile-up) so that no single task
-receives all of their rows; checks that count per key combine map-side before shuffling.
+Spark's skew-join handling splits the rows of a hot accident key (a pile-up); checks that count
+per key combine map-side before shuffling.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from roadsift.functions.columns import (
     is_well_formed_key,
     safe_ratio,
 )
-from roadsift.operators.relational import hot_keys, salted_join
 from roadsift.plans.reports import current_accidents
 from roadsift.sources.tables import read_table
 
@@ -28,8 +27,7 @@ def orphan_vehicle_rows(spark: SparkSession, base_path: str) -> DataFrame:
     vehicles = read_table(spark, base_path, "vehicles")
     pairs = vehicles.groupBy(KEY, VEHICLE).agg(F.count(F.lit(1)).alias("rows"))
     known = read_table(spark, base_path, "accidents").select(KEY).distinct()
-    hot = hot_keys(vehicles.select(KEY), [KEY], min_rows=1000)
-    return salted_join(pairs, known, [KEY], hot, spread_by=[VEHICLE], how="left_anti")
+    return pairs.join(known, KEY, "left_anti")
 
 
 def orphan_casualty_rows(spark: SparkSession, base_path: str) -> DataFrame:
@@ -39,14 +37,14 @@ def orphan_casualty_rows(spark: SparkSession, base_path: str) -> DataFrame:
         .withColumn("_acc", F.lit(True))
     veh = read_table(spark, base_path, "vehicles").select(KEY, VEHICLE).distinct() \
         .withColumn("_veh", F.lit(True))
-    hot = hot_keys(cas.select(KEY), [KEY], min_rows=1000)
-    flagged = salted_join(cas, acc, [KEY], hot, spread_by=[VEHICLE, CASUALTY], how="left")
-    flagged = flagged.join(veh, [KEY, VEHICLE], "left")
-    reason = (F.when(F.col(KEY).isNull(), F.lit("null_key"))
-              .when(F.col("_acc").isNull(), F.lit("no_accident"))
+    # Rows without a key match nothing, so they need no join, which would gather them in one task.
+    keyless = cas.where(F.col(KEY).isNull()).withColumn("reason", F.lit("null_key"))
+    flagged = cas.where(F.col(KEY).isNotNull()).join(acc, KEY, "left").join(
+        veh, [KEY, VEHICLE], "left")
+    reason = (F.when(F.col("_acc").isNull(), F.lit("no_accident"))
               .when(F.col("_veh").isNull(), F.lit("no_vehicle")))
     return flagged.withColumn("reason", reason).where(F.col("reason").isNotNull()) \
-        .select(KEY, VEHICLE, CASUALTY, "reason")
+        .select(KEY, VEHICLE, CASUALTY, "reason").unionByName(keyless)
 
 
 def repeated_row_report(spark: SparkSession, base_path: str) -> DataFrame:

@@ -22,7 +22,6 @@ from roadsift.operators.profile import (
     sentinel_counts,
     target_correlations,
 )
-from roadsift.operators.relational import hot_keys, salted_join
 from roadsift.operators.sampling import mark_split, rebalance_classes, stratified_sample
 from roadsift.sources.tables import load_exports
 
@@ -51,24 +50,19 @@ CORRELATION_THRESHOLD = 0.14
 MERGED_COLUMNS = [KEY, VEHICLE, CASUALTY, "loaded_at", "Accident_Severity", *FEATURES]
 
 
-def merge_exports(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame,
-                  salt_buckets: int = 64, hot_share: float = 0.001,
-                  hot_min_rows: int = 1000) -> DataFrame:
+def merge_exports(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame) -> DataFrame:
     """One row per matching (accidents row, vehicles row, casualties row).
 
     Vehicles join casualties on (Accident_Index, Vehicle_Reference) first, which spreads a
     pile-up over its many vehicle numbers; the result then joins accidents on
-    Accident_Index alone, where a pile-up is one hot key, so hot keys (found from the vehicle
-    keys, a bounded list) are salted over ``salt_buckets`` tasks. Keys match exactly as stored;
-    null keys never match; repeated rows multiply.
+    Accident_Index alone, where a pile-up is one hot key that Spark's skew-join handling splits.
+    Keys match exactly as stored; null keys never match; repeated rows multiply.
     """
     a = accidents.select(KEY, "loaded_at", "Accident_Severity", *ACCIDENT_FEATURES)
     v = vehicles.select(KEY, VEHICLE, *VEHICLE_FEATURES)
     c = casualties.select(KEY, VEHICLE, CASUALTY)
     vc = v.join(c, [KEY, VEHICLE], "inner")
-    hot = hot_keys(vehicles.select(KEY), [KEY], hot_share, hot_min_rows)
-    merged = salted_join(vc, a, [KEY], hot, salt_buckets, spread_by=[VEHICLE, CASUALTY])
-    return merged.select(*MERGED_COLUMNS)
+    return vc.join(a, KEY).select(*MERGED_COLUMNS)
 
 
 def merged_rows(spark: SparkSession, base_path: str) -> DataFrame:
@@ -91,6 +85,25 @@ def balanced_sample(merged: DataFrame, seed: int = SAMPLE_SEED,
                              keys=ROW_KEYS, draw_col=draw_col)
 
 
+def sampled_casualties(accidents: DataFrame, casualties: DataFrame) -> DataFrame:
+    """Casualty rows that can end up in the balanced sample, found before anything is joined.
+
+    The draw needs the casualty's keys alone, so about 98% of the rows never reach a join: what
+    stays was drawn for the non-fatal class or belongs to an accident with a fatal delivery.
+    """
+    drawn = F.coalesce(keyed_uniform(SAMPLE_SEED, *ROW_KEYS) < SAMPLE_FRACTIONS[1], F.lit(False))
+    fatal = accidents.where(severity_label("Accident_Severity") == 0).select(KEY).distinct()
+    return casualties.where(drawn).unionByName(
+        casualties.where(~drawn).join(fatal, KEY, "left_semi"))
+
+
+def sampled_rows(spark: SparkSession, base_path: str, draw_col: str | None = None) -> DataFrame:
+    """The balanced sample of the merged rows, joined from sampled casualties only."""
+    t = load_exports(spark, base_path)
+    few = sampled_casualties(t["accidents"], t["casualties"].select(*ROW_KEYS))
+    return balanced_sample(merge_exports(t["accidents"], t["vehicles"], few), draw_col=draw_col)
+
+
 def unkeyed_sample(merged: DataFrame, seed: int = SAMPLE_SEED,
                    fractions: dict[int, float] | None = None) -> DataFrame:
     """The same undersampling with Spark's seeded ``sampleBy`` (rows vary with partitioning)."""
@@ -100,7 +113,7 @@ def unkeyed_sample(merged: DataFrame, seed: int = SAMPLE_SEED,
 
 def study_sample(spark: SparkSession, base_path: str) -> DataFrame:
     """The balanced sample, checkpointed: small, and read by several later steps."""
-    return materialize(balanced_sample(merged_rows(spark, base_path)))
+    return materialize(sampled_rows(spark, base_path))
 
 
 def clean_features(sample: DataFrame, modes: dict[str, int | None] | None = None) -> DataFrame:
@@ -155,6 +168,32 @@ def feature_screen(sample: DataFrame, threshold: float = CORRELATION_THRESHOLD)
                     .alias("selected"))
 
 
+def every_column_screen(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame,
+                        threshold: float = CORRELATION_THRESHOLD) -> DataFrame:
+    """(table_name, column_name, r, selected) for every numeric column of the merged table.
+
+    This is how the study's features were found: each int and double column of the three exports,
+    less the severity that became the label, is correlated with it over the balanced sample, null
+    read as 0. The vehicle number counts under vehicles only.
+    """
+    tables = {"accidents": accidents, "vehicles": vehicles, "casualties": casualties}
+    numeric = {name: [c for c, kind in df.dtypes if kind in ("int", "double")
+                      and c != "Accident_Severity" and (name, c) != ("casualties", VEHICLE)]
+               for name, df in tables.items()}
+
+    def named(df: DataFrame, name: str, *keys: str) -> DataFrame:
+        return df.select(*keys, *[F.col(c).alias(f"{name}: {c}") for c in numeric[name]])
+
+    few = named(sampled_casualties(accidents, casualties), "casualties", *ROW_KEYS)
+    merged = named(vehicles, "vehicles", KEY, VEHICLE).join(few, [KEY, VEHICLE]).join(
+        named(accidents, "accidents", KEY, "Accident_Severity"), KEY)
+    r = target_correlations(balanced_sample(merged), LABEL,
+                            [f"{name}: {c}" for name, cols in numeric.items() for c in cols])
+    parts = F.split("column", ": ")
+    return r.select(parts[0].alias("table_name"), parts[1].alias("column_name"), "r",
+                    F.coalesce(F.abs("r") > threshold, F.lit(False)).alias("selected"))
+
+
 def sample_modes(sample: DataFrame) -> DataFrame:
     """(column, mode_valid, valid_rows, mode_any) for the 11 features and the label."""
     return column_modes(sample, FEATURES + [LABEL])

@@ -15,7 +15,7 @@ from roadsift.functions.columns import keyed_uniform, severity_label
 from roadsift.operators.evaluate import classification_metrics, confusion_grid
 from roadsift.operators.history import latest_per_key
 from roadsift.operators.persist import write_table
-from roadsift.operators.prepare import impute_mode
+from roadsift.operators.prepare import collapse_categories, impute_mode
 from roadsift.operators.profile import collect_modes, feature_summary
 from roadsift.plans import study as S
 from roadsift.settings import scratch_path
@@ -88,13 +88,13 @@ def class_distribution(spark: SparkSession, base_path: str) -> DataFrame:
 
 def balanced_class_counts(spark: SparkSession, base_path: str) -> DataFrame:
     """Rows per label after keyed undersampling (all fatal rows, about 2% of the others)."""
-    sample = S.balanced_sample(S.merged_rows(spark, base_path))
+    sample = S.sampled_rows(spark, base_path)
     return sample.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def rebalanced_sample_rows(spark: SparkSession, base_path: str) -> DataFrame:
     """The rows chosen by the keyed undersampling, with their draw."""
-    sample = S.balanced_sample(S.merged_rows(spark, base_path), draw_col="draw")
+    sample = S.sampled_rows(spark, base_path, draw_col="draw")
     return sample.select(*S.ROW_KEYS, "label", "draw")
 
 
@@ -106,17 +106,17 @@ def approx_rebalanced_class_counts(spark: SparkSession, base_path: str) -> DataF
 
 def severity_feature_screen(spark: SparkSession, base_path: str) -> DataFrame:
     """Correlation of each feature with the label over the sample, and the 0.14 selection."""
-    return S.feature_screen(S.balanced_sample(S.merged_rows(spark, base_path)))
+    return S.feature_screen(S.sampled_rows(spark, base_path))
 
 
 def label_correlations(spark: SparkSession, base_path: str) -> DataFrame:
     """Correlation of every study column with the label, null read as 0 and pairwise."""
-    return S.sample_correlations(S.balanced_sample(S.merged_rows(spark, base_path)))
+    return S.sample_correlations(S.sampled_rows(spark, base_path))
 
 
 def feature_modes(spark: SparkSession, base_path: str) -> DataFrame:
     """Most frequent value of each study column over the sample, with and without -1/null."""
-    return S.sample_modes(S.balanced_sample(S.merged_rows(spark, base_path)))
+    return S.sample_modes(S.sampled_rows(spark, base_path))
 
 
 def sentinel_audit(spark: SparkSession, base_path: str) -> DataFrame:
@@ -149,7 +149,7 @@ def train_test_split_counts(spark: SparkSession, base_path: str) -> DataFrame:
 
 def grouped_train_test_split(spark: SparkSession, base_path: str) -> DataFrame:
     """A 70/30 split drawn per accident key, so an accident never lands on both sides."""
-    sample = S.balanced_sample(S.merged_rows(spark, base_path))
+    sample = S.sampled_rows(spark, base_path)
     side = F.when(keyed_uniform(S.SPLIT_SEED, KEY) < F.lit(S.TRAIN_FRACTION), F.lit("train")) \
         .otherwise(F.lit("test"))
     return sample.withColumn("side", side).groupBy("side", "label").agg(
@@ -250,3 +250,17 @@ def merged_rows_deduplicated(spark: SparkSession, base_path: str) -> DataFrame:
     t = load_exports(spark, base_path)
     current = latest_per_key(t["accidents"], KEY, "loaded_at", None)
     return S.merge_exports(current, t["vehicles"].distinct(), t["casualties"].distinct())
+
+
+def merged_column_correlations(spark: SparkSession, base_path: str) -> DataFrame:
+    """Correlation of every numeric column of the merged table with the fatal label."""
+    t = load_exports(spark, base_path)
+    return S.every_column_screen(t["accidents"], t["vehicles"], t["casualties"])
+
+
+def collapsed_vehicle_codes(spark: SparkSession, base_path: str) -> DataFrame:
+    """Vehicle rows with their accident's junction code, all code columns collapsed."""
+    t = load_exports(spark, base_path)
+    vehicles = t["vehicles"].select(S.KEY, S.VEHICLE, *S.VEHICLE_FEATURES)
+    joined = vehicles.join(t["accidents"].select(S.KEY, "Junction_Detail"), S.KEY)
+    return collapse_categories(joined).select(S.KEY, S.VEHICLE, "Junction_Detail", *S.VEHICLE_FEATURES)

@@ -305,3 +305,14 @@ FROM current a
 JOIN v ON v.Accident_Index = a.Accident_Index
 JOIN c ON c.Accident_Index = v.Accident_Index AND c.Vehicle_Reference = v.Vehicle_Reference
 """
+
+COLLAPSED_VEHICLE_CODES_SQL = """
+SELECT v.Accident_Index, v.Vehicle_Reference,
+       CASE WHEN Junction_Detail BETWEEN 1 AND 9 THEN 1 ELSE Junction_Detail END AS Junction_Detail,
+       CASE WHEN Junction_Location BETWEEN 1 AND 8 THEN 1 ELSE Junction_Location END AS Junction_Location,
+       CASE WHEN Skidding_and_Overturning BETWEEN 1 AND 5 THEN 1 ELSE Skidding_and_Overturning END
+           AS Skidding_and_Overturning,
+       CASE WHEN Hit_Object_off_Carriageway = -1 OR Hit_Object_off_Carriageway BETWEEN 1 AND 11 THEN 1
+            ELSE Hit_Object_off_Carriageway END AS Hit_Object_off_Carriageway
+FROM vehicles v JOIN accidents a ON v.Accident_Index = a.Accident_Index
+"""

@@ -6,10 +6,14 @@ exponent form, so letting a reader infer types would silently turn keys into dou
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -55,6 +59,13 @@ CASUALTIES_SCHEMA = _schema(
 
 CODE_LABELS_SCHEMA = _schema(("field_name", _S), ("code", _I), ("label", _S))
 
+# Column names as the published CSV files spell them.
+ORIGINAL_NAMES = {
+    "1st_Road_Class": "First_Road_Class", "1st_Road_Number": "First_Road_Number",
+    "2nd_Road_Class": "Second_Road_Class", "Local_Authority_(Highway)": "Local_Authority_Highway",
+    "Local_Authority_(District)": "Local_Authority_District",
+}
+
 EXPORT_SCHEMAS = {
     "accidents": ACCIDENTS_SCHEMA,
     "vehicles": VEHICLES_SCHEMA,
@@ -81,13 +92,34 @@ def load_exports(spark: SparkSession, base_path: str) -> dict[str, DataFrame]:
             for name in ("accidents", "vehicles", "casualties")}
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV export with a header row.
+def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV exports with header rows, matching columns by name in every file.
 
-    With ``schema`` the types are declared (the safe default for keys); without it Spark
-    infers them, which costs an extra pass and may read keys as numbers.
+    ``path`` is a file or a folder of files, which may list their columns in different orders.
+    Returns the columns of ``schema``, null where a file lacks one, and ``unreadable``: the texts
+    that do not fit their column's type, by column name, or null. An empty field is null.
     """
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+    files: dict[tuple[str, ...], list[str]] = {}
+    reader = spark.read.option("multiLine", "true").option("escape", '"')
+    for row in spark.read.format("binaryFile").load(path).select("path").collect():
+        header = tuple(spark.read.option("escape", '"').csv(row.path).first() or ())
+        files.setdefault(header, []).append(row.path)
+
+    def typed(header: tuple[str, ...], paths: list[str]) -> DataFrame:
+        names = [ORIGINAL_NAMES.get((h or "").strip(), (h or "").strip()) for h in header]
+        texts = reader.option("header", "true").schema(StructType(
+            [StructField(f"c{i}", StringType()) for i in range(len(names))])).csv(paths)
+        raw = {f.name: F.col(f"c{names.index(f.name)}") if f.name in names
+               else F.lit(None).cast("string") for f in schema.fields}
+        values = {f.name: raw[f.name].try_cast(f.dataType) for f in schema.fields}
+        misfits = F.filter(F.array(*[
+            F.struct(F.lit(n).alias("column"), F.when(values[n].isNull(), raw[n]).alias("text"))
+            for n in raw]), lambda x: x.text.isNotNull())
+        return texts.select(*[v.alias(n) for n, v in values.items()], F.when(
+            F.size(misfits) > 0, F.map_from_entries(misfits)).alias("unreadable"))
+
+    parts = [typed(header, paths) for header, paths in sorted(files.items(), key=str) if header]
+    if not parts:
+        return spark.createDataFrame([], StructType(
+            [*schema.fields, StructField("unreadable", MapType(StringType(), StringType()))]))
+    return reduce(DataFrame.unionByName, parts)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from roadsift.functions.columns import accident_date
 from roadsift.operators.history import latest_per_key
+from roadsift.operators.persist import is_missing
 from roadsift.sources.tables import ACCIDENTS_SCHEMA, CASUALTIES_SCHEMA
 
 KEY, LOADED = "Accident_Index", "loaded_at"
@@ -34,18 +35,25 @@ def export_source(base_path: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, source: str, schema: StructType,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream over Parquet delivery files matching ``source`` (a folder or pattern)."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source))
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over Parquet delivery files matching ``source`` (a folder or pattern).
+
+    Without ``max_files_per_trigger`` a batch takes all files that wait.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if is_missing(error):
+            return False
+        raise
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -86,7 +94,7 @@ def current_table_updates(stream: DataFrame) -> DataFrame:
 
 
 def ingest_current_accidents(spark: SparkSession, source: str, root: str,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Fold the accident delivery stream into the current table; safe to stop and rerun.
 
     An older delivery never replaces a newer stored record, and each distinct delivery counts
@@ -102,7 +110,7 @@ def ingest_current_accidents(spark: SparkSession, source: str, root: str,
 # --- Distinct deliveries ------------------------------------------------------------------
 
 def dedup_deliveries(spark: SparkSession, source: str, root: str,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each distinct accident delivery once to a Parquet sink (exactly once)."""
     stream = read_stream(spark, source, ACCIDENTS_SCHEMA, max_files_per_trigger)
     distinct = stream.dropDuplicates([KEY, LOADED])
@@ -115,7 +123,7 @@ def dedup_deliveries(spark: SparkSession, source: str, root: str,
 # --- Revisions ----------------------------------------------------------------------------
 
 def track_revisions(spark: SparkSession, source: str, root: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Accidents delivered more than once, with first and latest delivery and severity."""
     stream = read_stream(spark, source, ACCIDENTS_SCHEMA, max_files_per_trigger)
     sev = F.struct(F.col(LOADED).alias("at"), F.col("Accident_Severity").alias("severity"))
@@ -135,7 +143,7 @@ def track_revisions(spark: SparkSession, source: str, root: str,
 # --- Daily counts -------------------------------------------------------------------------
 
 def daily_severity_counts(spark: SparkSession, source: str, root: str,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Accidents per (day, severity) from deliveries arriving within 30 days of the accident.
 
     Late deliveries are dropped before any state is touched; the state keeps each accident's
@@ -160,16 +168,33 @@ def daily_severity_counts(spark: SparkSession, source: str, root: str,
 # --- Fatal alerts -------------------------------------------------------------------------
 
 def new_fatal_alerts(spark: SparkSession, source: str, root: str,
-                     max_files_per_trigger: int = 1) -> DataFrame:
-    """One alert per accident first reported fatal, with deliveries seen before that report."""
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """One alert per accident first reported fatal, with deliveries seen before that report.
+
+    ``root/alerts`` gets one row per accident, once, in the batch that first reports it fatal.
+    Deliveries arrive in any order, so the returned table takes times and counts from all of them.
+    """
+    changes, alerts = changelog_writer(f"{root}/changes"), changelog_writer(f"{root}/alerts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fatal = batch.where(F.col("fatal_loaded_at").isNotNull())
+        new = fatal.select(KEY, "fatal_loaded_at")
+        try:
+            sent = batch.sparkSession.read.parquet(f"{root}/alerts")
+            new = new.join(sent.where(F.col("batch_id") < batch_id), KEY, "left_anti")
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+        alerts(new, batch_id)
+        changes(fatal, batch_id)
+
     stream = read_stream(spark, source, ACCIDENTS_SCHEMA, max_files_per_trigger)
     agg = stream.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
         F.min(F.when(F.col("Accident_Severity") == 1, F.col(LOADED))).alias("fatal_loaded_at"),
         F.collect_set(LOADED).alias("seen"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        changelog_writer(f"{root}/changes"))
+    writer = agg.writeStream.outputMode("update").foreachBatch(write)
     run_until_caught_up(writer, f"{root}/checkpoint")
-    latest = latest_changes(spark, f"{root}/changes").where(F.col("fatal_loaded_at").isNotNull())
+    latest = latest_changes(spark, f"{root}/changes")
     earlier = F.size(F.filter("seen", lambda t: t < F.col("fatal_loaded_at")))
     return latest.select(KEY, "fatal_loaded_at", earlier.cast("bigint").alias("earlier_deliveries"))
 
@@ -177,7 +202,7 @@ def new_fatal_alerts(spark: SparkSession, source: str, root: str,
 # --- Casualty enrichment ------------------------------------------------------------------
 
 def enrich_casualties(spark: SparkSession, source: str, current_accidents: DataFrame,
-                      root: str, max_files_per_trigger: int = 1) -> DataFrame:
+                      root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream casualties and append each, joined to its current accident, to a Parquet sink."""
     stream = read_stream(spark, source, CASUALTIES_SCHEMA, max_files_per_trigger)
     acc = current_accidents.select(KEY, "Accident_Severity", "Speed_limit",

@@ -10,7 +10,7 @@ from roadsift.plans.ingest import ingest_exports, read_exports, written_table
 from roadsift.plans.approx import approx_casualty_age_quantiles, \
     approx_distinct_accidents_by_authority
 from roadsift.functions.columns import normalise_code_text
-from roadsift.sources.tables import read_table
+from roadsift.sources.tables import ACCIDENTS_SCHEMA, read_table, scan_csv
 
 
 def _rows(df):
@@ -23,6 +23,9 @@ def test_merge_is_idempotent_and_order_free(spark, sf_small, tmp_path):
     once = merge_deliveries(spark, str(tmp_path / "a"), acc)
     again = merge_deliveries(spark, str(tmp_path / "a"), acc)
     assert _rows(once) == _rows(again) == expected
+    for _ in range(3):
+        again = merge_deliveries(spark, str(tmp_path / "a"), acc)
+    assert _rows(again) == expected
     late, early = acc.where("loaded_at >= '2018-01-01'"), acc.where("loaded_at < '2018-01-01'")
     merge_deliveries(spark, str(tmp_path / "b"), late)
     merge_deliveries(spark, str(tmp_path / "b"), early)
@@ -50,6 +53,25 @@ def test_csv_ingest_keeps_text_keys_and_quarantines(spark, tmp_path):
     acc = written_table(spark, out, "accidents")
     assert dict(acc.dtypes)["Accident_Index"] == "string"
     assert sorted(r.Accident_Index for r in acc.collect()) == ["2005010012345", "2005E12"]
+    ingest_exports(spark, tables, out)
+    assert written_table(spark, out, "accidents").count() == 2  # a second run replaces the first
+
+
+def test_csv_columns_are_matched_by_header_name(spark, tmp_path):
+    # Made-up export rows, in files that order their columns differently.
+    (tmp_path / "a.csv").write_text(
+        "Accident_Index,Accident_Severity,loaded_at,1st_Road_Class,Local_Authority_(Highway)\n"
+        'k1,1,2019-01-01 10:00:00,3," E1, ""x""\ny"\n')
+    (tmp_path / "b.csv").write_text(
+        "Local_Authority_(Highway),Speed_limit,Accident_Severity,Accident_Index\nE2,30,n/a,k2\n,,2,k3\n")
+    rows = {r.Accident_Index: r for r in scan_csv(spark, str(tmp_path), ACCIDENTS_SCHEMA).collect()}
+    one, two, three = rows["k1"], rows["k2"], rows["k3"]
+    assert (one.Accident_Severity, str(one.loaded_at), one.First_Road_Class, one.Longitude) == (
+        1, "2019-01-01 10:00:00", 3, None)
+    assert one.Local_Authority_Highway == ' E1, "x"\ny' and one.unreadable is None
+    assert (two.Speed_limit, two.Accident_Severity, two.unreadable) == (
+        30, None, {"Accident_Severity": "n/a"})
+    assert (three.Accident_Severity, three.Local_Authority_Highway, three.unreadable) == (2, None, None)
 
 
 def test_approximations_within_stated_error(spark, sf_mid):

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from roadsift.plans import study_queries
 from roadsift.plans import clusters, models
 from roadsift.plans import study as S
 from roadsift.plans.study_sql import FEATURE_TABLE_CTE
@@ -129,3 +130,10 @@ def test_unkeyed_study_is_repeatable_on_the_same_layout(spark, sf_small):
     assert {r[0] for r in first} == set(models.MODEL_NAMES)
     for r in first:
         assert r[1] > 0 and r[3] == pytest.approx(1 - r[2])
+
+
+def test_every_column_screen_agrees_with_the_feature_screen(spark, sf_small):
+    every = {r.column_name: r for r in study_queries.merged_column_correlations(spark, sf_small).collect()}
+    for r in study_queries.severity_feature_screen(spark, sf_small).collect():
+        assert every[r.feature].r == pytest.approx(r.r) and every[r.feature].selected == r.selected
+    assert len(every) > 40 and "Accident_Severity" not in every

@@ -20,8 +20,7 @@ from roadsift.operators.prepare import (
     recode_values,
 )
 from roadsift.operators.profile import column_modes, target_correlations
-from roadsift.operators.relational import hot_keys, join_on_composite_key, join_on_key, \
-    salted_join
+from roadsift.operators.relational import join_on_composite_key, join_on_key
 from roadsift.operators.sampling import rebalance_classes, train_test_split
 
 
@@ -35,23 +34,6 @@ def test_joins_drop_null_and_unmatched_keys(spark):
     assert sorted(tuple(r) for r in avc.collect()) == [("A", 1), ("A", 1)]
 
 
-def test_salted_join_equals_plain_join(spark):
-    # One key owns most rows; salting must not change the multiset of joined rows.
-    big = spark.createDataFrame(
-        [("hot", i, i % 5) for i in range(400)] + [("k%d" % i, i, 0) for i in range(50)]
-        + [(None, 1, 1)], "k string, v int, c int")
-    small = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("k3", "z"), (None, "n")],
-                                  "k string, s string")
-    hot = hot_keys(big, ["k"], min_share=0.1, min_rows=10)
-    assert [r.k for r in hot.collect()] == ["hot"]
-    salted = salted_join(big, small, ["k"], hot, buckets=8, spread_by=["v"])
-    plain = big.join(small, "k")
-    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
-    anti = salted_join(big, small, ["k"], hot, buckets=8, spread_by=["v"], how="left_anti")
-    assert sorted(map(repr, anti.collect())) == sorted(
-        map(repr, big.join(small, "k", "left_anti").collect()))
-
-
 def test_recode_collapse_and_idempotence(spark):
     df = spark.createDataFrame([(v, v) for v in (-1, 0, 1, 11, 12, None)],
                                "Hit_Object_off_Carriageway int, Junction_Detail int")
@@ -204,3 +186,19 @@ def test_nearest_centre_ties_go_to_lower_number(spark):
     df = spark.createDataFrame([(5.0,)], "x double")
     row = assign_nearest(df, ["x"], [[0.0], [10.0]]).first()
     assert (row.cluster, row.sqdist) == (0, 25.0)
+
+
+def test_auc_of_separated_scores_is_one_in_any_layout(spark):
+    rows = spark.range(20_000).select((F.col("id") >= 10_000).cast("int").alias("label"),
+                                      (F.col("id") / 7.0).alias("score")).repartition(8)
+    names = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "2",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {n: spark.conf.get(n) for n in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        assert score_auc(rows).first().auc == 1.0
+        assert score_auc(rows.withColumn("score", F.lit(0.5))).first().auc == 0.5
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -18,7 +18,7 @@ JOBS = [
         "grouped_train_test_split", "train_only_imputation", "full_mode_imputation",
         "feature_means_by_label", "rule_confusion_grid", "rule_accuracy", "rule_error_rate",
         "rule_weighted_precision", "rule_weighted_recall", "rule_weighted_f1",
-        "hard_prediction_auc", "merged_rows_deduplicated"]),
+        "hard_prediction_auc", "merged_rows_deduplicated", "collapsed_vehicle_codes"]),
     ("reports", "reports_sql", [
         "fatality_rate_by_speed_limit", "fatality_rate_by_light_and_area",
         "fatality_rate_by_highway_authority", "monthly_severity_trend",

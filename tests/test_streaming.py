@@ -62,3 +62,16 @@ def test_dedup_and_revisions_after_restarts(spark, delivery_files, tmp_path):
     multi = acc.select("Accident_Index", "loaded_at").distinct().groupBy(
         "Accident_Index").count().where("count >= 2")
     assert revisions.count() == multi.count()
+
+
+def test_each_fatal_accident_alerts_once_across_restarts(spark, delivery_files, tmp_path):
+    acc, paths, incoming = delivery_files
+    root = str(tmp_path / "alerts")
+    for upto in (1, 2, 4):
+        _deliver(paths, incoming, upto)
+        found = D.new_fatal_alerts(spark, incoming + "/*", root)
+    fatal = acc.where("Accident_Severity = 1").groupBy("Accident_Index").agg(F.min("loaded_at"))
+    assert _rows(found.select("Accident_Index", F.col("fatal_loaded_at").alias("min(loaded_at)"))
+                 ) == _rows(fatal)
+    sent = spark.read.parquet(f"{root}/alerts").select("Accident_Index")
+    assert _rows(sent) == _rows(fatal.select("Accident_Index"))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from .common import pieces, read, saved
 
 THRESHOLD = 0.3
+FEW = 4
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)"
                   r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 _STYLE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -131,34 +132,39 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
     """Importance, 0 to 1, of every node of every site's style tree: ``host``, ``path``, ``weight``.
 
     It is the larger of two entropies over the pages that have the node, of its branch's text and of
-    its children's arrangement, as a share of the most that so many pages could show. A node seen on
-    one page alone has importance 1.
+    its children's arrangement, as a share of the most that so many pages could show. Copies of a page
+    count once, or a much copied text would look like a menu. A node seen on fewer than ``FEW``
+    different pages has importance 1.
     """
     def shown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "html"):
-            rows = []
+            hosts, copies, trees = [], [], []
             for url, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                host, looks = _host(url), {}
+                looks: dict[int, tuple[list[str], list[str]]] = {}
                 for node in reversed(blocks(page or "")[0]):  # children before their parents
                     if not node.meaning:
-                        looks.setdefault(node.path, ([], []))
-                        looks[node.path][0].extend(node.text)
-                        looks[node.path][1].extend(node.order)
+                        text, order = looks.setdefault(node.path, ([], []))
+                        text.extend(node.text)
+                        order.extend(node.order)
                         if node.parent and node.text:
                             node.parent.text.append(xxhash.xxh64_hexdigest("\n".join(node.text)))
-                rows += [(host, path, kind, xxhash.xxh64_intdigest("\n".join(x)) >> 1)
-                         for path, look in looks.items() for kind, x in enumerate(look)]
-            yield pa.record_batch({
-                n: pa.array([r[i] for r in rows], t) for i, (n, t) in enumerate((
-                    ("host", pa.string()), ("path", pa.int64()), ("kind", pa.int32()),
-                    ("look", pa.int64())))})
-
-    looks = pages.select(F.col(url_col).alias("url"), F.col(html_col).alias("html")).mapInArrow(
-        shown, "host string, path long, kind int, look long")
+                tree = [(path, kind, xxhash.xxh64_intdigest("\n".join(part)) >> 1)
+                        for path, look in looks.items() for kind, part in enumerate(look)]
+                hosts.append(_host(url))
+                copies.append(xxhash.xxh64_intdigest(repr(tree)) >> 1)
+                trees.append(tree)
+            yield pa.record_batch({"host": pa.array(hosts, pa.string()),
+                                   "copy": pa.array(copies, pa.int64()),
+                                   "tree": pa.array(trees, pa.list_(look_type))})
+
+    look_type = pa.struct([("path", pa.int64()), ("kind", pa.int32()), ("look", pa.int64())])
+    trees = pages.select(F.col(url_col).alias("url"), F.col(html_col).alias("html")).mapInArrow(
+        shown, "host string, copy long, tree array<struct<path: long, kind: int, look: long>>")
+    looks = trees.dropDuplicates(["host", "copy"]).select("host", F.inline("tree"))
     counts = looks.groupBy("host", "path", "kind", "look").agg(F.count("*").alias("n"))
     sums = counts.groupBy("host", "path", "kind").agg(
         F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("s"))
-    entropy = F.when(F.col("m") > 1, 1 - F.col("s") / (F.col("m") * F.log("m"))).otherwise(1.0)
+    entropy = F.when(F.col("m") >= FEW, 1 - F.col("s") / (F.col("m") * F.log("m"))).otherwise(1.0)
     return sums.groupBy("host", "path").agg(F.max(entropy).alias("weight"))
 
 

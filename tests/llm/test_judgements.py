@@ -144,3 +144,15 @@ def test_main_text_without_what_the_site_repeats(spark):
     assert found == {i: f"Story {i} Café & text {i} more — {i * i}" for i in range(12)} | {
         50: "Alone here", 51: "", 52: ""}
     assert extract_text(pages.limit(0)).collect() == []
+
+
+def test_copies_of_a_page_keep_the_main_text(spark):
+    def page(host: str, text: str) -> tuple[str, str]:
+        # Made-up sites with plain elements alone.
+        return f"https://{host}.example/", f"<div class='top'>Home</div><div class='text'>{text}</div>"
+
+    pages = [page("many", "Copied story")] * 80 + [page("many", f"Story {i}") for i in range(20)]
+    pages += [page("two", "Same story")] * 2
+    found = Counter(r.text for r in extract_text(
+        spark.createDataFrame(pages, "url string, html string")).collect())
+    assert found == {"Copied story": 80, "Home Same story": 2} | {f"Story {i}": 1 for i in range(20)}

@@ -28,6 +28,7 @@ TRAINING_ROWS = 20_000
 PRIOR = 0.5
 CERTAIN = 3.0
 K = 0.1
+REACH = 50
 _STEM = 5
 _EDGES = ".,;:!?\"'()#*$%&|"
 
@@ -93,13 +94,17 @@ def _scorer(weights: dict[str, float], rest: float,
         found = list(map(seen.__getitem__, words))
         if not any(found):
             return 0.0, []
-        # The odds are of a token's presence in a text, so it speaks once.
-        first: dict[str, int] = {}
-        for i in np.flatnonzero(found).tolist():
-            first.setdefault(tokens(words[i])[0], i)
-        places = list(first.values())
+        # The odds are of a token's presence, so one said again soon adds less: a half, a third and so
+        # on. What was said is forgotten with the distance, and later passages count in full.
+        places, scores, said = np.flatnonzero(found).tolist(), [], {}
+        for i in places:
+            word = tokens(words[i])[0]
+            last, times = said.get(word, (i, 0.0))
+            times *= math.exp((last - i) / REACH)
+            scores.append(found[i] / (1 + times))
+            said[word] = i, times + 1
         chance = math.log(K * len(found)) if K * len(found) > 1 else 0.0
-        passages = [s for s in segments(places, [found[i] for i in places], rest) if s[2] > chance]
+        passages = [s for s in segments(places, scores, rest) if s[2] > chance]
         return sum(s[2] - chance for s in passages), passages
 
     return surprise
@@ -122,17 +127,25 @@ def fit_toxicity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
+            uses: Counter = Counter()  # in clean texts, with repeats
             for row_id, text, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if not aside(row_id):
-                    # The empty token, which every text has, counts the texts.
-                    seen[toxic].update({"", *chain.from_iterable(map(tokens, set(text.split())))})
+                    # The empty token, which every text has, counts the texts, and its uses the words.
+                    words = Counter(text.split())
+                    seen[toxic].update({"", *chain.from_iterable(map(tokens, words))})
+                    if not toxic:
+                        uses[""] += words.total()
+                        for word, n in words.items():
+                            for token in set(tokens(word)) - {""}:
+                                uses[token] += n
             yield pa.record_batch({
                 "token": pa.array([w for x in seen.values() for w in x], pa.string()),
                 "bad": pa.array([0] * len(seen[0]) + [*seen[1].values()], pa.int64()),
-                "good": pa.array([*seen[0].values()] + [0] * len(seen[1]), pa.int64())})
+                "good": pa.array([*seen[0].values()] + [0] * len(seen[1]), pa.int64()),
+                "uses": pa.array([uses[w] for w in seen[0]] + [0] * len(seen[1]), pa.int64())})
 
-    counts = rows.mapInArrow(counted, "token string, bad long, good long").groupBy("token").agg(
-        F.sum("bad").alias("bad"), F.sum("good").alias("good")).where("bad > 1 or token = ''")
+    counts = rows.mapInArrow(counted, "token string, bad long, good long, uses long").groupBy("token").agg(
+        *[F.sum(c).alias(c) for c in ("bad", "good", "uses")]).where("bad > 1 or token = ''")
     table = counts.toPandas().set_index("token")
     if "" not in table.index or not table.loc["", "bad"] or not table.loc["", "good"]:
         return ToxicityModel({}, 0.0)
@@ -142,9 +155,9 @@ def fit_toxicity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             - np.log((table.good + PRIOR) / (texts.good - table.good + PRIOR)))
     spread = np.sqrt(1 / (table.bad + PRIOR) + 1 / (table.good + PRIOR))
     telling = odds[(odds / spread > CERTAIN) & (odds > 1)]
-    # With this score for all other words, exp(score) has mean 1 in clean texts, as the law asks;
-    # a text is taken to have a hundred words, which only errs towards longer segments.
-    gain = ((np.exp(telling) - 1) * (table.good[telling.index] + PRIOR)).sum() / (100 * texts.good)
+    # With this score for all other words, exp(score) has mean 1 at most over the words of clean
+    # texts, as the law asks.
+    gain = ((np.exp(telling) - 1) * (table.uses[telling.index] + PRIOR)).sum() / max(texts.uses, 1)
     model = ToxicityModel(telling.to_dict(), float(np.log1p(-min(gain, 0.2))))
 
     weights, rest = model.weights, model.rest

@@ -108,6 +108,20 @@ def test_toxicity_of_odd_rows_and_without_labels(spark):
     assert len(rows) == 3 and all(0 <= r.toxicity < 0.3 and not r.toxic_passages for r in rows)
 
 
+def test_a_toxic_passage_is_found_after_its_words_were_seen(spark):
+    # Made-up insults: each once early in a long text, and all of them densely much later.
+    insults = [f"insult{i}" for i in "abcdefgh"]
+    words = [f"plain{i % 900}" for i in range(20_000)]
+    words[500:5300:600] = insults
+    single = " ".join(words)
+    words[15_000:15_048:2] = insults * 3
+    model = toxicity.ToxicityModel(dict.fromkeys(insults, 7.0), -0.05)
+    docs = spark.createDataFrame([(1, single), (2, " ".join(words))], "doc_id long, text string")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(docs, model).collect()}
+    assert not found[1].is_toxic and found[2].is_toxic
+    assert [(p.first, p.end) for p in found[2].toxic_passages] == [(15_000, 15_047)]
+
+
 def test_nearest_vectors_match_exact_scores(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(700, 19)).astype(np.float32)

@@ -3,8 +3,9 @@
 The pages of a host are merged into a site style tree: elements with the same styles from the body
 down are one node. A node's importance is the entropy, over the pages that have it, of what it
 shows there, the text of its whole branch and its arrangement of children: menus, footers and notices
-say much the same everywhere, articles do not. Marked-up meaning counts beside it: it settles nodes that name
-their purpose, and sites with too few pages to compare. Branches of low importance are removed.
+say much the same everywhere, articles do not. Names of classes, ids and roles count beside it, the less
+the more of the text a node holds. Branches of low importance are removed, and elements made for
+other things than the main text, such as nav and footer.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from .common import pieces, read, saved
 
 THRESHOLD = 0.3
 FEW = 4
+NAMES = 1.4
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)"
                   r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 _STYLE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -34,32 +36,58 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                     "mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var "
                     "wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOISE_TAGS = frozenset("nav footer aside form dialog menu".split())
+_NOISE_TAGS = frozenset("nav footer aside dialog menu".split())
+# Names of what lies beside a text, but not of a layout that only has it: "with-sidebar".
 _NOISE = re.compile(
-    r"(?:^|[\s_-])(?:nav(?:bar|igation)?|menus?|header|masthead|footer|sidebar|aside|ads?|adverts?|"
-    r"advertisement|sponsor(?:ed)?|banner|cookies?|consent|notices?|promo|popup|modal|share|social|"
+    r"(?:^|[\s_-])(?<!\bwith[_-])(?<!\bhas[_-])(?<!\bno[_-])"
+    r"(?:nav(?:bar|igation)?|menus?|footer|sidebar|aside|ads?|adverts?|"
+    r"advertisement|sponsor(?:ed)?|cookies?|consent|promo|popup|modal|share|social|"
     r"comments?|replies|related|recommended|newsletter|subscribe|signup|login|search|breadcrumbs?|"
-    r"pagination|complementary|contentinfo|alert)(?:$|[\s_-])", re.I)
+    r"pagination|complementary|contentinfo)(?:$|[\s_-])", re.I)
+# Within an article these head or stress its own text.
+_HEADING = re.compile(r"(?:^|[\s_-])(?:header|masthead|banner|notices?|alert)(?:$|[\s_-])", re.I)
 
 
 class Node:
     """An element: the hash of its styles from the body down, and what its markup says of it."""
 
-    __slots__ = ("tag", "path", "meaning", "parent", "order", "text")  # text: also hashes of branches
+    # main: the article or main element around it; beside: in an element made for other things than
+    # the main text; doubt: 0 to 1, how far its names speak against it; text: also hashes of branches.
+    __slots__ = ("tag", "path", "parent", "main", "beside", "doubt", "size", "order", "text")
 
     def __init__(self, tag: str, style: str, parent: Node | None) -> None:
         self.tag, self.parent = tag, parent
         self.path = xxhash.xxh64_intdigest(f"{parent.path if parent else ''}>{tag} {style}") >> 1
-        above = parent.meaning if parent else 0
-        # -1: beside the main text, 1: part of it, 0: left to the comparison of pages.
-        if above < 0 or tag in _NOISE_TAGS or _NOISE.search(style) or tag == "header" and above < 1:
-            self.meaning = -1
-        else:
-            self.meaning = 1 if tag in ("article", "main") else above
+        above = parent.main if parent else None
+        self.main = self if tag in ("article", "main") else above
+        self.beside = bool(parent and parent.beside or tag in _NOISE_TAGS
+                           or tag == "header" and not above)
+        self.doubt = float(bool(tag == "form" or _NOISE.search(style)
+                                or not above and _HEADING.search(style)))
+        self.size = 0
         self.order: list[str] = []
         self.text: list[str] = []
 
 
+def _weigh_names(nodes: list[Node]) -> None:
+    """Lessen the doubt in elements by the share that they hold of the text around them.
+
+    That text is the article's or, on a page that marks none, the page's. There is no doubt in a branch
+    that holds an article or main element.
+    """
+    for node in reversed(nodes):
+        if node.parent:
+            node.parent.size += node.size
+    marked = {id(node) for node in nodes if node.main is node}
+    for node in reversed(nodes):
+        if id(node) in marked:
+            node.doubt = 0.0
+            if node.parent:
+                marked.add(id(node.parent))
+        elif node.doubt and (node.main or not marked):
+            node.doubt -= node.size / max((node.main or nodes[0]).size, 1)
+
+
 def blocks(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
     """The block elements of a page, and its blocks of text in order with the element of each."""
     node = Node("body", "", None)
@@ -71,6 +99,7 @@ def blocks(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
         line.clear()
         if text:
             found.append((node, text))
+            node.size += len(text)
             node.text.append(text)
 
     for tag in _TAG.finditer(page):
@@ -120,6 +149,7 @@ def blocks(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
     if not silent:
         line.append(page[at:])
     close()
+    _weigh_names(nodes)
     return nodes, found
 
 
@@ -132,8 +162,8 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
     """Importance, 0 to 1, of every node of every site's style tree: ``host``, ``path``, ``weight``.
 
     It is the larger of two entropies over the pages that have the node, of its branch's text and of
-    its children's arrangement, as a share of the most that so many pages could show. Copies of a page
-    count once, or a much copied text would look like a menu. A node seen on fewer than ``FEW``
+    its children's arrangement, as a share of the most that so many pages could show. Pages that
+    differ only beside their text count once, or a much copied text would look like a menu. A node seen on fewer than ``FEW``
     different pages has importance 1.
     """
     def shown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,17 +171,18 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
             hosts, copies, trees = [], [], []
             for url, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 looks: dict[int, tuple[list[str], list[str]]] = {}
-                for node in reversed(blocks(page or "")[0]):  # children before their parents
-                    if not node.meaning:
+                nodes = blocks(page or "")[0]
+                for node in reversed(nodes):  # children before their parents
+                    if not node.beside:
                         text, order = looks.setdefault(node.path, ([], []))
                         text.extend(node.text)
                         order.extend(node.order)
-                        if node.parent and node.text:
+                        if node.parent and node.text and node.doubt <= 0.5:
                             node.parent.text.append(xxhash.xxh64_hexdigest("\n".join(node.text)))
                 tree = [(path, kind, xxhash.xxh64_intdigest("\n".join(part)) >> 1)
                         for path, look in looks.items() for kind, part in enumerate(look)]
                 hosts.append(_host(url))
-                copies.append(xxhash.xxh64_intdigest(repr(tree)) >> 1)
+                copies.append(xxhash.xxh64_intdigest("\n".join(nodes[0].text)) >> 1)
                 trees.append(tree)
             yield pa.record_batch({"host": pa.array(hosts, pa.string()),
                                    "copy": pa.array(copies, pa.int64()),
@@ -160,7 +191,8 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
     look_type = pa.struct([("path", pa.int64()), ("kind", pa.int32()), ("look", pa.int64())])
     trees = pages.select(F.col(url_col).alias("url"), F.col(html_col).alias("html")).mapInArrow(
         shown, "host string, copy long, tree array<struct<path: long, kind: int, look: long>>")
-    looks = trees.dropDuplicates(["host", "copy"]).select("host", F.inline("tree"))
+    looks = trees.groupBy("host", "copy").agg(F.min("tree").alias("tree")).select(
+        "host", F.inline("tree"))
     counts = looks.groupBy("host", "path", "kind", "look").agg(F.count("*").alias("n"))
     sums = counts.groupBy("host", "path", "kind").agg(
         F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("s"))
@@ -178,22 +210,22 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     """
     names = [c for c in pages.columns if c.lower() != "text"]
     at, link = f"c{names.index(html_col)}", f"c{names.index(url_col)}"
-    weak = saved(node_importance(pages, url_col, html_col).where(F.col("weight") < threshold)
-                 .groupBy("host").agg(F.sort_array(F.collect_set("path")).alias("weak")), "weak-nodes")
+    weights = saved(node_importance(pages, url_col, html_col).where("weight < 1").groupBy("host").agg(
+        F.map_from_entries(F.collect_list(F.struct("path", "weight"))).alias("weights")), "node-weights")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, at):
             texts = []
-            for page, gone in zip(batch.column(at).to_pylist(), batch.column("weak").to_pylist(),
-                                  strict=True):
-                gone, keep = set(gone or ()), []
-                for node, text in blocks(page or "")[1]:
-                    up = node
-                    while up and up.meaning == 0 and (up.path not in gone or up.tag == "body"):
-                        up = up.parent
-                    if up is None or up.meaning > 0:
-                        keep.append(text)
-                texts.append(" ".join(keep))
+            for page, known in zip(batch.column(at).to_pylist(), batch.column("weights").to_pylist(),
+                                   strict=True):
+                known, stay = dict(known or ()), set()
+                nodes, found = blocks(page or "")
+                for node in nodes:  # parents before their children
+                    weight = 1.0 if node.main else known.get(node.path, 1.0)
+                    if not node.parent or id(node.parent) in stay and not node.beside and (
+                            weight - NAMES * node.doubt >= threshold):
+                        stay.add(id(node))
+                texts.append(" ".join(text for node, text in found if id(node) in stay))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-2], pa.array(texts, pa.string())],
                 names=[*batch.schema.names[:-2], "text"])
@@ -202,8 +234,8 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     host = F.lower(F.regexp_replace(F.regexp_extract(
         F.coalesce(link, F.lit("")), r"^\s*(?:[a-zA-Z][\w+.-]*:)?//([^/?#\s]*)", 1), "^.*@", ""))
     schema = T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())])
-    return rows.withColumn("host", host).join(weak, "host", "left").select(
-        *rows.columns, "host", "weak").mapInArrow(extracted, schema).toDF(*names, "text")
+    return rows.withColumn("host", host).join(weights, "host", "left").select(
+        *rows.columns, "host", "weights").mapInArrow(extracted, schema).toDF(*names, "text")
 
 
 def page_texts(spark: SparkSession, base_path: str) -> DataFrame:

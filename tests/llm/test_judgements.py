@@ -170,3 +170,17 @@ def test_copies_of_a_page_keep_the_main_text(spark):
     found = Counter(r.text for r in extract_text(
         spark.createDataFrame(pages, "url string, html string")).collect())
     assert found == {"Copied story": 80, "Home Same story": 2} | {f"Story {i}": 1 for i in range(20)}
+
+
+def test_names_alone_do_not_remove_the_main_text(spark):
+    # Made-up pages.
+    pages = [
+        ("<div class='content sidebar'><article>Story</article></div><div class='ad'>Buy</div>", "Story"),
+        ("<article><div class='entry-header'><h1>Head</h1></div>Story<div class='ad'>Buy</div></article>",
+         "Head Story"),
+        ("<form id='search'><div>A long story of its own</div></form><div class='ad'>Buy</div>",
+         "A long story of its own")]
+    found = extract_text(spark.createDataFrame(
+        [(f"https://{i}.example/", page, text) for i, (page, text) in enumerate(pages)],
+        "url string, html string, want string")).collect()
+    assert [r.text for r in found] == [r.want for r in found]

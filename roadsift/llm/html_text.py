@@ -3,9 +3,10 @@
 The pages of a host are merged into a site style tree: elements with the same styles from the body
 down are one node. A node's importance is the entropy, over the pages that have it, of what it
 shows there, the text of its whole branch and its arrangement of children: menus, footers and notices
-say much the same everywhere, articles do not. Names of classes, ids and roles count beside it, the less
-the more of the text a node holds. Branches of low importance are removed, and elements made for
-other things than the main text, such as nav and footer.
+say much the same everywhere, articles do not. Names of classes, ids and roles count beside it, the
+less the more of the text a node holds, and an article or main element counts a little for all in it.
+Branches of low importance are removed, and elements made for other things than the main text, such
+as nav and footer.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from .common import pieces, read, saved
 THRESHOLD = 0.3
 FEW = 4
 NAMES = 1.4
+MARKED = 0.1
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)"
                   r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 _STYLE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -161,7 +163,7 @@ def _host(url: str | None) -> str:
 def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Importance, 0 to 1, of every node of every site's style tree: ``host``, ``path``, ``weight``.
 
-    It is the larger of two entropies over the pages that have the node, of its branch's text and of
+    It is the larger of two entropies over the pages where the node has text, of its branch's text and of
     its children's arrangement, as a share of the most that so many pages could show. Pages that
     differ only beside their text count once, or a much copied text would look like a menu. A node seen on fewer than ``FEW``
     different pages has importance 1.
@@ -180,7 +182,7 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
                         if node.parent and node.text and node.doubt <= 0.5:
                             node.parent.text.append(xxhash.xxh64_hexdigest("\n".join(node.text)))
                 tree = [(path, kind, xxhash.xxh64_intdigest("\n".join(part)) >> 1)
-                        for path, look in looks.items() for kind, part in enumerate(look)]
+                        for path, look in looks.items() if look[0] for kind, part in enumerate(look)]
                 hosts.append(_host(url))
                 copies.append(xxhash.xxh64_intdigest("\n".join(nodes[0].text)) >> 1)
                 trees.append(tree)
@@ -221,7 +223,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
                 known, stay = dict(known or ()), set()
                 nodes, found = blocks(page or "")
                 for node in nodes:  # parents before their children
-                    weight = 1.0 if node.main else known.get(node.path, 1.0)
+                    weight = known.get(node.path, 1.0) + (MARKED if node.main else 0.0)
                     if not node.parent or id(node.parent) in stay and not node.beside and (
                             weight - NAMES * node.doubt >= threshold):
                         stay.add(id(node))

@@ -184,3 +184,11 @@ def test_names_alone_do_not_remove_the_main_text(spark):
         [(f"https://{i}.example/", page, text) for i, (page, text) in enumerate(pages)],
         "url string, html string, want string")).collect()
     assert [r.text for r in found] == [r.want for r in found]
+
+
+def test_main_text_without_notices_repeated_in_the_article(spark):
+    # A made-up site.
+    pages = [(f"https://site.example/{i}", f"<article><h1>Head {i}</h1><div class='x1'>Read our terms</div>"
+              f"<p>Story {i}</p></article>") for i in range(12)]
+    found = extract_text(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert {r.text for r in found} == {f"Head {i} Story {i}" for i in range(12)}

@@ -1,9 +1,9 @@
 """Quality rules for texts, told by DataFrame functions alone.
 
 Base rules count symbols, repeated lines and repeated passages. What they pass is judged by a
-log-likelihood ratio: hashed n-grams (each word, and the character trigram that ends it) have one
-multinomial over trusted texts and one over the raw corpus, and a document is kept if its n-grams'
-mean log ratio reaches a fixed threshold. Every count is over whole texts.
+log-likelihood ratio: hashed n-grams (each word, the character trigram that ends it, and the word with
+the next one) have one multinomial over trusted texts and one over the raw corpus, and a document is
+kept if its n-grams' mean log ratio reaches a fixed threshold. Every count is over whole texts.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from .common import WORD_BREAK, read, sampled_ids
 
-BUCKETS = 1 << 13
-THRESHOLD = -0.5
+BUCKETS = 1 << 17
+THRESHOLD = -0.25
 TRUSTED_ROWS = 20_000
 SYMBOLS = "#*$%&|<>"
 _RUN = 8
@@ -33,6 +33,19 @@ def _grams(word: Column) -> tuple[Column, Column]:
             F.pmod(F.hash(F.substring(word, -3, 3), F.lit(1)), F.lit(BUCKETS)))
 
 
+def _pairs(words: Column) -> Column:
+    """The bucket of each word with the next one.
+
+    All words that follow themselves share a bucket: each such pair alone is too rare to be known.
+    """
+    def pair(word: Column, i: Column) -> Column:
+        following = F.get(words, i + 1)
+        return F.pmod(F.when(word == following, F.lit(0)).otherwise(
+            F.hash(word, following, F.lit(2))), F.lit(BUCKETS))
+
+    return F.transform(words, pair)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value worked out once, however often it is named and wherever
     Spark moves the expression."""
@@ -74,22 +87,23 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
 
     ``trusted`` has the ids of texts known to be good; ``rows`` of them at most are taken, in the
     order of a hash, so that they can be sent to every task. The raw corpus is counted whole.
-    Without any trusted text all ratios are 0.
+    A bucket's trusted count is compared with the one that its raw count lets expect, each with one more,
+    so that rare n-grams say little. Without any trusted text all ratios are 0.
     """
     ids = sampled_ids(trusted.select(F.col(id_col).alias("id")), rows).withColumn("good", F.lit(1))
     words = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
     counts = (words.join(F.broadcast(ids), "id", "left")
-              .select(F.coalesce("good", F.lit(0)).alias("good"), F.explode("words").alias("word"))
-              .select("good", F.explode(F.array(*_grams(F.col("word")))).alias("gram"))
+              .select(F.coalesce("good", F.lit(0)).alias("good"), F.inline(F.arrays_zip(
+                  F.col("words").alias("word"), _pairs(F.col("words")).alias("pair"))))
+              .toDF("good", "word", "pair")
+              .select("good", F.explode(F.array(*_grams(F.col("word")), "pair")).alias("gram"))
               .groupBy("gram").agg(F.count("*").alias("n"), F.sum("good").alias("good"))).collect()
-    raw, good = [1] * BUCKETS, [1] * BUCKETS
-    for row in counts:
-        raw[row["gram"]] += row["n"]
-        good[row["gram"]] += row["good"]
-    if sum(good) == BUCKETS:
-        return [0.0] * BUCKETS
-    share = math.log(sum(raw)) - math.log(sum(good))
-    return [math.log(g) - math.log(r) + share for g, r in zip(good, raw, strict=True)]
+    ratios, known = [0.0] * BUCKETS, sum(row["good"] for row in counts)
+    if known:
+        share = known / sum(row["n"] for row in counts)
+        for row in counts:
+            ratios[row["gram"]] = math.log(row["good"] + 1) - math.log(row["n"] * share + 1)
+    return ratios
 
 
 def apply_rules(docs: DataFrame, ratios: list[float], text_col: str = "text",
@@ -110,6 +124,7 @@ def apply_rules(docs: DataFrame, ratios: list[float], text_col: str = "text",
     def figures(words: Column) -> Column:
         total = F.aggregate(words, F.lit(0.0), lambda t, w: t + sum(
             F.get(weights, g) for g in _grams(w)))
+        total = F.aggregate(_pairs(words), total, lambda t, g: t + F.get(weights, g))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -118,7 +133,7 @@ def apply_rules(docs: DataFrame, ratios: list[float], text_col: str = "text",
             _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias(
                 "n_dup_lines"),
             _repeated(words).alias("n_repeat_words"),
-            (total / F.nullif(2 * F.size(words), F.lit(0))).alias("ratio"))
+            (total / F.nullif(3 * F.size(words), F.lit(0))).alias("ratio"))
 
     def judged(x: Column) -> Column:
         failed = (x.n_words < 20) | (100 * x.n_repeat_words > 30 * x.n_words)

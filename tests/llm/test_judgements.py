@@ -56,6 +56,18 @@ def test_likelihood_ratio_tells_texts_like_the_trusted_ones(spark):
     assert kept == {i for i, _ in rows if i % 2}
 
 
+def test_words_repeated_in_a_row_are_not_good_text(spark):
+    # Made-up texts of the same words: one half in changing order, the other each word seven times.
+    rng = random.Random(4)
+    words = [f"{i}word" for i in range(300)]
+    rows = [(i, " ".join(rng.choices(words, k=70) if i % 2 else
+                         [w for w in rng.sample(words, 10) for _ in range(7)])) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ratios = quality_rules.fit_ratios(docs, docs.where("doc_id % 4 = 1").select("doc_id"))
+    found = quality_rules.apply_rules(docs, ratios).where("not base_failed").collect()
+    assert len(found) == 200 and {r.doc_id for r in found if r.kept} == {i for i, _ in rows if i % 2}
+
+
 def test_languages_of_held_out_texts(spark, sf_mid):
     docs = read(spark, sf_mid, "documents")
     filters = language_id.trained_filters(docs)

@@ -28,10 +28,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-copies."""
-    groups = simhash_dedup.near_copies(docs, shingle=4, distance=4)
-    first = groups.where(F.col("id") == F.col("component")).select(F.col("id").alias("first"))
-    return docs.join(first.distinct(), docs["doc_id"] == F.col("first"), "left_semi")
+    """The document with the smallest id of each group of near-copies.
+
+    One row of each group stays, also where rows share an id; a null id comes after all others.
+    """
+    # Written once, so that a row keeps its number however often it is read.
+    rows = common.saved(docs.withColumn("row number", F.monotonically_increasing_id()), "numbered")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                   F.col("row number").alias("row"))
+    groups = simhash_dedup.near_copies(rows.select(key.alias("doc_id"), "text"), shingle=4, distance=4)
+    first = groups.where("id.row = component.row").select(F.col("id.row").alias("row number"))
+    return rows.join(first, "row number", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,3 +24,12 @@ def test_an_empty_table_passes_all_stages(spark, sf_mid):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf_mid)
         assert docs.count() == 0
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark, sf_mid):
+    # Made-up texts; ids are null or shared.
+    one, two, three = (" ".join(f"{k}{i}" for i in range(60)) for k in "abc")
+    docs = spark.createDataFrame([(None, one), (7, two), (7, two), (None, two), (7, three)],
+                                 "doc_id long, text string")
+    found = corpus_pipeline.keep_one_of_near_copies(spark, docs, sf_mid).collect()
+    assert sorted((r.text, r.doc_id) for r in found) == [(one, None), (two, 7), (three, 7)]

@@ -8,7 +8,7 @@ every time, and on a different layout it chooses different ones. The keyed jobs
 ``study_queries`` are the layout-independent version.
 
 Rows whose features are null after imputation cannot enter a vector and are left out; naive
-Bayes, which needs non-negative counts, also leaves out rows still holding a negative code.
+Bayes, which needs non-negative counts, also leaves out rows still holding a negative code. ``rows_left_out`` counts them for each model.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ def clean_counting_missing(sample: DataFrame) -> DataFrame:
 def unkeyed_study_metrics(spark: SparkSession, base_path: str) -> DataFrame:
     """Per model: test rows and hold-out metrics of the study run with unkeyed samplers."""
     sample = materialize(unkeyed_class_sample(S.merged_rows(spark, base_path)))
-    cleaned = clean_counting_missing(sample).dropna(subset=S.FEATURES)
+    imputed = clean_counting_missing(sample)
+    cleaned = imputed.dropna(subset=S.FEATURES)
     data = assemble_features(cleaned, S.FEATURES)
     train, test = data.randomSplit([0.7, 0.3], SPLITTER_SEED)
     train, test = materialize(train), materialize(test)
@@ -71,4 +72,9 @@ def unkeyed_study_metrics(spark: SparkSession, base_path: str) -> DataFrame:
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    return classification_metrics(scored, S.LABEL, "prediction", group=["model"])
+    whole = F.least(*[F.col(c).isNotNull() for c in S.FEATURES])
+    left_out, left_out_bayes = imputed.agg(
+        F.count_if(~whole), F.count_if(~(whole & F.coalesce(non_negative, F.lit(False))))).first()
+    return classification_metrics(scored, S.LABEL, "prediction", group=["model"]).withColumn(
+        "rows_left_out", F.when(F.col("model") == "naive_bayes", F.lit(left_out_bayes).cast("long"))
+        .otherwise(F.lit(left_out).cast("long")))

@@ -137,3 +137,14 @@ def test_every_column_screen_agrees_with_the_feature_screen(spark, sf_small):
     for r in study_queries.severity_feature_screen(spark, sf_small).collect():
         assert every[r.feature].r == pytest.approx(r.r) and every[r.feature].selected == r.selected
     assert len(every) > 40 and "Accident_Severity" not in every
+
+
+def test_unkeyed_study_counts_the_rows_it_leaves_out(spark, sf_small):
+    from roadsift.plans import replay
+    from roadsift.plans import study as S
+    rows = replay.clean_counting_missing(
+        replay.unkeyed_class_sample(S.merged_rows(spark, sf_small))).select(*S.FEATURES).collect()
+    null = sum(None in r for r in rows)
+    negative = sum(None not in r and min(r) < 0 for r in rows)
+    found = {r.model: r.rows_left_out for r in replay.unkeyed_study_metrics(spark, sf_small).collect()}
+    assert found.pop("naive_bayes") == null + negative and set(found.values()) == {null}

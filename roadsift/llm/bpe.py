@@ -12,8 +12,7 @@ import hashlib
 import heapq
 import json
 import os
-import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sized
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +20,33 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from .common import kept, pieces, read
 
-_BATCH = 32 << 20
+# Bytes of text encoded at once, and characters of distinct words whose ids a task keeps.
+_BATCH = 4 << 20
+_STORE = 8 << 20
+
+
+class Store(dict):
+    """Words met so far, numbered in order, with their ids once they are added."""
+
+    def __init__(self) -> None:
+        self.size = 0
+        self.fresh: list[str] = []
+        self.ids = self.counts = np.zeros(0, np.int64)
+
+    def __missing__(self, unit: str) -> int:
+        code = self[unit] = len(self)
+        self.fresh.append(unit)
+        self.size += len(unit) + 16
+        return code
+
+    def add(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Keep the ids of the fresh words."""
+        self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
+        self.fresh = []
 
 
 class WordBpe:
@@ -33,6 +55,7 @@ class WordBpe:
     def __init__(self, definition: str) -> None:
         """``definition`` is the text of a tokenizer file as the tokenizers library writes it."""
         data = json.loads(definition)
+        self.library, self.store = Tokenizer.from_str(definition), Store()
         model = data["model"]
         kinds = [n["type"] for n in (data["normalizer"] or {}).get("normalizers", [])]
         if kinds != ["NFC", "Replace", "Lowercase"] or not model["end_of_word_suffix"]:
@@ -49,6 +72,7 @@ class WordBpe:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         byte_names = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+        self.bytes_of = {name: b for b, name in byte_names.items()}
         end = model["end_of_word_suffix"]
         self.inner = np.array([self.vocabulary[byte_names[b]] for b in range(256)], np.int64)
         self.last = np.array([self.vocabulary[byte_names[b] + end] for b in range(256)], np.int64)
@@ -120,8 +144,12 @@ class WordBpe:
 
     def parts(self, unit: str) -> list[bytes]:
         """The word pieces of a text without white space."""
-        text = unicodedata.normalize("NFC", unit).replace("Σ", "σ").lower()
-        return [w.encode() for w in self.words.findall(text)]
+        if unit.isascii():
+            return [w.encode() for w in self.words.findall(unit.lower())]
+        # Other letters follow the library's own Unicode tables, which may be older than Python's.
+        shown = self.library.pre_tokenizer.pre_tokenize_str(
+            self.library.normalizer.normalize_str(unit))
+        return [bytes(map(self.bytes_of.__getitem__, piece)) for piece, _ in shown]
 
     def units(self, text: str) -> list[str]:
         """Runs without white space, with special tokens on their own."""
@@ -134,32 +162,35 @@ class WordBpe:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and each text's number of ids."""
-        class Codes(dict):
-            def __missing__(self, unit: str) -> int:
-                code = self[unit] = len(self)
-                return code
-
-        codes = Codes()
-        rows = [np.fromiter(map(codes.__getitem__, self.units(t)), np.int64) for t in texts]
+        if self.store.size > _STORE:
+            self.store = Store()
+        store = self.store
+        rows = [np.fromiter(map(store.__getitem__, self.units(t)), np.int64) for t in texts]
+        if store.fresh:
+            store.add(*self.encode_units(store.fresh))
+        out, counts = _gather(store.ids, store.counts, np.concatenate([*rows, np.zeros(0, np.int64)]))
+        return out, _group_sums(counts, rows)
+
+    def encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units in order, and each one's number of ids."""
         known: dict[bytes, int] = {}
-        unit_parts = [[self.special[u]] if u in self.special else
-                      [-1 - known.setdefault(p, len(known)) for p in self.parts(u)] for u in codes]
+        parts = [[-1 - self.special[u]] if u in self.special else
+                 [known.setdefault(p, len(known)) for p in self.parts(u)] for u in units]
         ids, counts = self.encode_words(list(known))
         # Special tokens follow the words: their ids are their own.
         special = sorted(self.special.values())
-        ids, counts = np.append(ids, special), np.append(counts, np.ones(len(special), np.int64))
-        place = {s: len(known) + i for i, s in enumerate(special)}
-        flat = np.array([place[p] if p >= 0 else -1 - p for ps in unit_parts for p in ps], np.int64)
-        part_ids, part_counts = _gather(ids, counts, flat)
-        per_unit = np.array([len(ps) for ps in unit_parts], np.int64)
-        sums = np.concatenate(([0], np.cumsum(part_counts)))
-        stops = np.cumsum(per_unit)
-        unit_counts = sums[stops] - sums[stops - per_unit]
-        words = np.concatenate([*rows, np.zeros(0, np.int64)])
-        out, out_counts = _gather(part_ids, unit_counts, words)
-        sums = np.concatenate(([0], np.cumsum(out_counts)))
-        stops = np.cumsum([len(r) for r in rows])
-        return out, sums[stops] - sums[stops - np.array([len(r) for r in rows], np.int64)]
+        place = {-1 - s: len(known) + i for i, s in enumerate(special)}
+        flat = np.array([place[p] if p < 0 else p for ps in parts for p in ps], np.int64)
+        out, part_counts = _gather(np.append(ids, special),
+                                   np.append(counts, np.ones(len(special), np.int64)), flat)
+        return out, _group_sums(part_counts, parts)
+
+
+def _group_sums(values: np.ndarray, groups: list[Sized]) -> np.ndarray:
+    """The sum of each group's values; the groups lie one after the other."""
+    sums, sizes = np.concatenate(([0], np.cumsum(values))), np.array([len(g) for g in groups], np.int64)
+    stops = np.cumsum(sizes)
+    return sums[stops] - sums[stops - sizes]
 
 
 def _gather(values: np.ndarray, counts: np.ndarray, chosen: np.ndarray,
@@ -175,27 +206,57 @@ def _model(definition: str) -> WordBpe:
     return kept(("bpe", digest), lambda: WordBpe(definition))
 
 
-def encode_texts(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
-    """Add ``token_ids`` to every row, an array of ints; a column of this name is replaced.
+def _token_lists(ids: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(
+        np.concatenate(([0], np.cumsum(counts))).astype(np.int32), ids.astype(np.int32))
 
-    ``definition`` is the text of a tokenizer file. A null text has no tokens.
-    """
-    names = [c for c in docs.columns if c.lower() != "token_ids"]
-    at, sent = f"c{names.index(text_col)}", docs.sparkSession.sparkContext.broadcast(definition)
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _joined_names(lists: pa.ListArray, names: pa.Array) -> pa.Array:
+    """Each list's token names with one space between them; null reads as an empty list."""
+    counts = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(
+        zero_copy_only=False)
+    offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+    return pa.compute.binary_join(
+        pa.ListArray.from_arrays(pa.array(offsets), names.take(lists.flatten())), " ")
+
+
+def _mapped(docs: DataFrame, column: str, definition: str, make: Callable, added: dict[str, T.DataType],
+            ) -> DataFrame:
+    """Add the columns that ``make(model, values)`` gives for runs of rows; old ones of the names go."""
+    names = [c for c in docs.columns if c.lower() not in added]
+    at, sent = f"c{names.index(column)}", docs.sparkSession.sparkContext.broadcast(definition)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(sent.value)
-        for batch in pieces(batches, at, _BATCH):
-            ids, counts = model.encode([t or "" for t in batch.column(at).to_pylist()])
-            offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.ListArray.from_arrays(offsets, ids.astype(np.int32))],
-                names=[*batch.schema.names, "token_ids"])
+        for batch in batches:
+            for part in pieces([batch], at, _BATCH) if pa.types.is_string(
+                    batch.schema.field(at).type) else [batch]:
+                yield pa.RecordBatch.from_arrays([*part.columns, *make(model, part.column(at))],
+                                                 names=[*part.schema.names, *added])
 
     rows = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)])
-    schema = T.StructType([*rows.schema.fields,
-                           T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
-    return rows.mapInArrow(encoded, schema).toDF(*names, "token_ids")
+    schema = T.StructType([*rows.schema.fields, *(T.StructField(n, t) for n, t in added.items())])
+    return rows.mapInArrow(mapped, schema).toDF(*names, *added)
+
+
+_IDS, _DECODED = {"token_ids": T.ArrayType(T.IntegerType())}, {"decoded": T.StringType()}
+
+
+def _encode(model: WordBpe, texts: pa.Array) -> list[pa.Array]:
+    return [_token_lists(*model.encode([t or "" for t in texts.to_pylist()]))]
+
+
+def _decode(model: WordBpe, lists: pa.ListArray) -> list[pa.Array]:
+    return [_joined_names(lists, pa.array(model.names))]
+
+
+def encode_texts(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
+    """Add ``token_ids`` to every row, an array of ints; a column of this name is replaced.
+
+    ``definition`` is the text of a tokenizer file. A null text has no tokens. Rows are treated one by
+    one, so repeated rows get equal ids.
+    """
+    return _mapped(docs, text_col, definition, _encode, _IDS)
 
 
 def decode_ids(docs: DataFrame, definition: str, ids_col: str = "token_ids") -> DataFrame:
@@ -204,24 +265,16 @@ def decode_ids(docs: DataFrame, definition: str, ids_col: str = "token_ids") ->
     This is how a tokenizer without a decoder puts tokens together. Null ids give an empty text;
     a column named ``decoded`` is replaced.
     """
-    names = [c for c in docs.columns if c.lower() != "decoded"]
-    at, sent = f"c{names.index(ids_col)}", docs.sparkSession.sparkContext.broadcast(definition)
+    return _mapped(docs, ids_col, definition, _decode, _DECODED)
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = pa.array(_model(sent.value).names)
-        for batch in batches:
-            column = batch.column(at)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum(
-                    pa.compute.fill_null(pa.compute.list_value_length(column), 0).to_numpy(
-                        zero_copy_only=False)))).astype(np.int32)), tokens.take(column.flatten()))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.compute.binary_join(lists, " ")],
-                names=[*batch.schema.names, "decoded"])
 
-    rows = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)])
-    schema = T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())])
-    return rows.mapInArrow(decoded, schema).toDF(*names, "decoded")
+def encode_and_decode(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one step, which keeps one Python worker a core busy."""
+    def both(model: WordBpe, texts: pa.Array) -> list[pa.Array]:
+        ids = _encode(model, texts)
+        return ids + _decode(model, ids[0])
+
+    return _mapped(docs, text_col, definition, both, _IDS | _DECODED)
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -233,8 +286,8 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
 def encoded_documents(spark: SparkSession, base_path: str) -> DataFrame:
     """Number of tokens, and digests of the ids and of the decoded text, for every document."""
     definition = tokenizer_text("word_bpe_49k.json")
-    docs = encode_texts(read(spark, base_path, "documents").select("doc_id", "text"), definition)
+    docs = read(spark, base_path, "documents").select("doc_id", "text")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode_ids(docs.drop("text"), definition).select(
+    return encode_and_decode(docs, definition).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from roadsift.llm.bpe import decode_ids, encode_texts, tokenizer_text
+from roadsift.llm.bpe import WordBpe, decode_ids, encode_and_decode, encode_texts, tokenizer_text
 from roadsift.llm.common import read
 from roadsift.llm.packing import cutting_patterns, pack
 from roadsift.llm.token_counts import START, LongestMatch, count_tokens
@@ -44,9 +44,25 @@ def test_encoding_and_decoding_match_the_library(spark, texts):
         ids = judge.encode(r.text or "", add_special_tokens=False).ids
         assert r.token_ids == ids, r.text[:80]
         assert r.decoded == judge.decode(ids, skip_special_tokens=False)
+    assert sorted(encode_and_decode(docs, definition).collect()) == sorted(found.collect())
     assert encode_texts(docs.limit(0), definition).collect() == []
 
 
+def test_any_letters_encode_as_in_the_library():
+    """Strings made up of all parts of Unicode, over several small stores of words."""
+    judge, model = tokenizer("word_bpe_49k.json"), WordBpe(tokenizer_text("word_bpe_49k.json"))
+    chance = random.Random(5)
+    blocks = [(32, 127), (160, 1500), (768, 880), (2304, 4352), (7600, 8500), (0xA640, 0xABFF),
+              (0x10300, 0x11FFF), (0x1E000, 0x1F9FF)]
+    strings = ["".join(chr(chance.randint(*chance.choice(blocks))) for _ in range(chance.randint(1, 12)))
+               for _ in range(20_000)]
+    for part in (strings[i:i + 2500] for i in range(0, len(strings), 2500)):
+        ids, counts = model.encode(part)
+        ends = np.cumsum(counts)
+        for text, a, b in zip(part, ends - counts, ends, strict=True):
+            assert ids[a:b].tolist() == judge.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_packing_places_every_id_once(spark, texts):
     judge = tokenizer("byte_bpe_50k.json")
     texts = [*texts, *texts[:40], " ".join(["word"] * 5000)]

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("accidents", "vehicles", "casualties", "code_labels")
+TABLES = ("accidents", "vehicles", "casualties", "code_labels", "documents")
 
 
 def duckdb_rows(sql: str, base_path: str) -> tuple[list[str], list[tuple]]:

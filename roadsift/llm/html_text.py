@@ -27,12 +27,13 @@ THRESHOLD = 0.3
 FEW = 4
 NAMES = 1.4
 MARKED = 0.1
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)"
-                  r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
+# Quotes hold a tag together only right after an equals sign: "title=it's" ends with its tag.
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*+)"
+                  r"((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)(?:>|$)", re.S)
 _STYLE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-# Elements whose content is not text of the page.
-_SILENT = frozenset("head script style noscript template svg math iframe object canvas video audio "
-                    "textarea select button title".split())
+# Elements whose content is not text of the page; only its own end tag ends one of the first.
+_RAW = frozenset("script style textarea title iframe".split())
+_SILENT = frozenset("noscript template svg math object canvas video audio select button".split())
 # Elements within a line of text; all others begin and end a block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label "
                     "mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var "
@@ -90,11 +91,17 @@ def _weigh_names(nodes: list[Node]) -> None:
             node.doubt -= node.size / max((node.main or nodes[0]).size, 1)
 
 
+def _is_open(node: Node, name: str) -> bool:
+    while node.parent and node.tag != name:
+        node = node.parent
+    return node.parent is not None
+
+
 def blocks(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
     """The block elements of a page, and its blocks of text in order with the element of each."""
     node = Node("body", "", None)
     nodes, found, line, at = [node], [], [], 0
-    silent = ""
+    silent: list[str] = []  # open elements from the silent one inwards
 
     def close() -> None:
         text = " ".join(html.unescape("".join(line)).split())
@@ -113,22 +120,27 @@ def blocks(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
         name = (tag[2] or "").lower()
         if not name:
             continue
+        alone = name in _VOID or (tag[3] or "").endswith("/") and (silent or name in ("svg", "math"))
         if silent:
-            if tag[1] and name == silent:
-                silent = ""
-            continue
+            if tag[1] and name in silent:
+                del silent[len(silent) - 1 - silent[::-1].index(name):]
+                continue
+            if not tag[1] or not _is_open(node, name):
+                if not tag[1] and not alone:
+                    silent.append(name)
+                continue
+            silent.clear()  # the end of an element around it ends it too
         if name == "br":
             line.append(" ")
         elif name in _INLINE:
             continue
-        elif name in _SILENT and not tag[1]:
-            if name in ("script", "style", "textarea", "title", "noscript", "iframe"):
-                # Raw text: only its own end tag ends it.
-                end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
-            else:
-                silent = name
-        elif name in ("html", "body"):
+        elif name in _RAW and not tag[1]:
+            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
+        elif name in _SILENT:
+            if not tag[1] and not alone:
+                silent.append(name)
+        elif name in ("html", "head", "body"):
             close()
         elif tag[1]:
             close()
@@ -155,23 +167,15 @@ def blocks(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
     return nodes, found
 
 
-def _host(url: str | None) -> str:
-    found = re.match(r"\s*(?:[a-zA-Z][\w+.-]*:)?//([^/?#\s]*)", url or "")
-    return found[1].rpartition("@")[2].lower() if found else ""
-
-
-def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Importance, 0 to 1, of every node of every site's style tree: ``host``, ``path``, ``weight``.
+def page_trees(pages: DataFrame) -> DataFrame:
+    """For each row of ``host``, ``page`` and ``html``, what its nodes show: the branch's text and order.
 
-    It is the larger of two entropies over the pages where the node has text, of its branch's text and of
-    its children's arrangement, as a share of the most that so many pages could show. Pages that
-    differ only beside their text count once, or a much copied text would look like a menu. A node seen on fewer than ``FEW``
-    different pages has importance 1.
+    ``copy`` is equal for pages that differ only beside their text.
     """
     def shown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "html"):
-            hosts, copies, trees = [], [], []
-            for url, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            copies, trees = [], []
+            for page in batch.column("html").to_pylist():
                 looks: dict[int, tuple[list[str], list[str]]] = {}
                 nodes = blocks(page or "")[0]
                 for node in reversed(nodes):  # children before their parents
@@ -181,39 +185,69 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
                         order.extend(node.order)
                         if node.parent and node.text and node.doubt <= 0.5:
                             node.parent.text.append(xxhash.xxh64_hexdigest("\n".join(node.text)))
-                tree = [(path, kind, xxhash.xxh64_intdigest("\n".join(part)) >> 1)
-                        for path, look in looks.items() if look[0] for kind, part in enumerate(look)]
-                hosts.append(_host(url))
                 copies.append(xxhash.xxh64_intdigest("\n".join(nodes[0].text)) >> 1)
-                trees.append(tree)
-            yield pa.record_batch({"host": pa.array(hosts, pa.string()),
+                trees.append([(path, *(xxhash.xxh64_intdigest("\n".join(part)) >> 1 for part in look))
+                              for path, look in looks.items() if look[0]])
+            yield pa.record_batch({"host": batch.column("host"), "page": batch.column("page"),
                                    "copy": pa.array(copies, pa.int64()),
                                    "tree": pa.array(trees, pa.list_(look_type))})
 
-    look_type = pa.struct([("path", pa.int64()), ("kind", pa.int32()), ("look", pa.int64())])
-    trees = pages.select(F.col(url_col).alias("url"), F.col(html_col).alias("html")).mapInArrow(
-        shown, "host string, copy long, tree array<struct<path: long, kind: int, look: long>>")
+    look_type = pa.struct([("path", pa.int64()), ("text", pa.int64()), ("order", pa.int64())])
+    return pages.select("host", "page", "html").mapInArrow(
+        shown, "host string, page string, copy long, "
+        "tree array<struct<path: long, text: long, order: long>>")
+
+
+def node_importance(trees: DataFrame) -> DataFrame:
+    """Importance, 0 to 1, of every node of every site's style tree: ``host``, ``path``, ``weight``.
+
+    It is the larger of two entropies over the pages where the node has text, of its branch's text and of
+    its children's arrangement, as a share of the most that so many pages could show. Pages that
+    differ only beside their text count once, or a much copied text would look like a menu. A node seen
+    on fewer than ``FEW`` different pages has importance 1.
+    """
     looks = trees.groupBy("host", "copy").agg(F.min("tree").alias("tree")).select(
         "host", F.inline("tree"))
-    counts = looks.groupBy("host", "path", "kind", "look").agg(F.count("*").alias("n"))
+    counts = looks.select("host", "path", F.inline(F.array(
+        F.struct(F.lit(0).alias("kind"), F.col("text").alias("look")),
+        F.struct(F.lit(1).alias("kind"), F.col("order").alias("look"))))).groupBy(
+        "host", "path", "kind", "look").agg(F.count("*").alias("n"))
     sums = counts.groupBy("host", "path", "kind").agg(
         F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("s"))
     entropy = F.when(F.col("m") >= FEW, 1 - F.col("s") / (F.col("m") * F.log("m"))).otherwise(1.0)
     return sums.groupBy("host", "path").agg(F.max(entropy).alias("weight"))
 
 
+def own_weights(trees: DataFrame, weights: DataFrame, shares: int = 16) -> DataFrame:
+    """The weights under 1 of the nodes that a page has itself, as one map for each ``host`` and ``page``.
+
+    The nodes of a much visited site are spread over ``shares`` keys, to which its weights are copied.
+    """
+    nodes = trees.select("host", "page", F.explode("tree.path").alias("path")).distinct().withColumn(
+        "share", F.pmod(F.xxhash64("page"), F.lit(shares)).cast("int"))
+    spread = weights.where("weight < 1").withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return nodes.join(spread, ["host", "path", "share"]).groupBy("host", "page").agg(
+        F.map_from_entries(F.collect_list(F.struct("path", "weight"))).alias("weights"))
+
+
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
                  threshold: float = THRESHOLD) -> DataFrame:
     """Add ``text``, the page's main text, to every row; a column of this name is replaced.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by one space. A null or empty page has an empty text. Pages whose url is null or has no
-    host are compared with each other.
+    joined by one space. A null or empty page has an empty text; repeated pages have equal texts. Pages
+    whose url is null or has no host are compared with each other. Missing end tags are made up for as in
+    a browser, where a script, style or title without one hides the rest of the page.
     """
     names = [c for c in pages.columns if c.lower() != "text"]
     at, link = f"c{names.index(html_col)}", f"c{names.index(url_col)}"
-    weights = saved(node_importance(pages, url_col, html_col).where("weight < 1").groupBy("host").agg(
-        F.map_from_entries(F.collect_list(F.struct("path", "weight"))).alias("weights")), "node-weights")
+    host = F.lower(F.regexp_replace(F.regexp_extract(
+        F.coalesce(link, F.lit("")), r"^\s*(?:[a-zA-Z][\w+.-]*:)?//([^/?#\s]*)", 1), "^.*@", ""))
+    rows = pages.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)]).withColumns(
+        {"host": host, "page": F.md5(F.coalesce(at, F.lit("")))})
+    trees = saved(page_trees(rows.withColumnRenamed(at, "html")), "page-trees")
+    weights = saved(own_weights(trees, node_importance(trees)), "node-weights")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, at):
@@ -229,15 +263,12 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
                         stay.add(id(node))
                 texts.append(" ".join(text for node, text in found if id(node) in stay))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], pa.array(texts, pa.string())],
-                names=[*batch.schema.names[:-2], "text"])
+                [*batch.columns[:-1], pa.array(texts, pa.string())],
+                names=[*batch.schema.names[:-1], "text"])
 
-    rows = pages.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)])
-    host = F.lower(F.regexp_replace(F.regexp_extract(
-        F.coalesce(link, F.lit("")), r"^\s*(?:[a-zA-Z][\w+.-]*:)?//([^/?#\s]*)", 1), "^.*@", ""))
-    schema = T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())])
-    return rows.withColumn("host", host).join(weights, "host", "left").select(
-        *rows.columns, "host", "weights").mapInArrow(extracted, schema).toDF(*names, "text")
+    schema = T.StructType([*rows.schema.fields[:-2], T.StructField("text", T.StringType())])
+    return rows.join(weights, ["host", "page"], "left").select(
+        *rows.columns[:-2], "weights").mapInArrow(extracted, schema).toDF(*names, "text")
 
 
 def page_texts(spark: SparkSession, base_path: str) -> DataFrame:

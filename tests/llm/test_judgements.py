@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from math import log
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadsift.llm import language_id, quality_rules, toxicity
 from roadsift.llm.common import held_out, read
-from roadsift.llm.html_text import extract_text
+from roadsift.llm.html_text import Node, extract_text, node_importance, page_trees
 from roadsift.llm.vector_search import nearest
 
 # Odd texts made up for the test.
@@ -204,3 +205,44 @@ def test_main_text_without_notices_repeated_in_the_article(spark):
               f"<p>Story {i}</p></article>") for i in range(12)]
     found = extract_text(spark.createDataFrame(pages, "url string, html string")).collect()
     assert {r.text for r in found} == {f"Head {i} Story {i}" for i in range(12)}
+
+
+def test_broken_markup_hides_no_text(spark):
+    # Made-up pages with missing end tags, stray quotes and elements that end themselves.
+    story = "A long story"
+    pages = [
+        (f"<head><title>T</title><body><article>{story}</article>", story),
+        (f"<title>T</title><meta charset=utf-8><p>{story}", story),
+        (f"<article><svg class='i'/>{story}</article>", story),
+        (f"<article><svg><path d='M0'/><svg><text>x</text></svg><text>y</text></svg>{story}</article>", story),
+        (f"<article><a title=it's>{story}</a> isn't over</article>", f"{story} isn't over"),
+        (f"<article><a title=\"it's\" alt = 'a>b' x=\"1\">{story}</a></article>", story),
+        (f"<article><div><button>Go</div><p>{story}</p></article>", story),
+        (f"<article><div><select><option>1<option>2</div>{story}</article>", story),
+        (f"<article><p>{story}<p>goes on<ul><li>one<li>two</article>", f"{story} goes on one two"),
+        (f"<article>1 < 2 {story} <", f"1 < 2 {story} <"),
+        (f"<article>{'<div>' * 3000}{story}{' word' * 100_000}", story + " word" * 100_000)]
+    found = extract_text(spark.createDataFrame(
+        [(f"https://{i}.example/", page, text) for i, (page, text) in enumerate(pages)],
+        "url string, html string, want string")).collect()
+    for r in found:
+        assert r.text == r.want, r.html[:80]
+
+
+def test_entropies_match_plain_counts(spark):
+    chance = random.Random(8)
+    # Made-up pages of two sites, copies among them.
+    pages = [(f"https://{chance.choice('ab')}.example/", "".join(
+        f"<div class='{c}'>{c}{chance.choice('xyz')}</div>" for c in "pqr" if chance.random() < 0.8))
+        for _ in range(60)]
+    shown = defaultdict(lambda: defaultdict(Counter))
+    for host, page in set(pages):
+        for name, text in re.findall("class='(.)'>(..)", page):
+            shown[host][name][text] += 1
+    want = sorted(
+        round(1 - sum(n * log(n) for n in texts.values()) / (m * log(m)), 9)
+        for names in shown.values() for texts in names.values() for m in [sum(texts.values())])
+    rows = spark.createDataFrame(pages, "host string, html string").withColumn("page", F.md5("html"))
+    found = node_importance(page_trees(rows)).collect()
+    body = Node("body", "", None).path
+    assert sorted(round(r.weight, 9) for r in found if r.path != body) == want

@@ -24,15 +24,11 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from roadsift.operators.prepare import assemble_features
 
 
-def model_input(df: DataFrame, cols: Sequence[str], fill: Mapping[str, int | None] | None = None,
+def model_input(df: DataFrame, cols: Sequence[str], fill: Mapping[str, int],
                 out: str = "features") -> DataFrame:
-    """Assemble ``cols`` into a vector, first replacing nulls by the values in ``fill``.
-
-    A column whose fill value is None keeps its nulls (and assembly then fails on them).
-    """
-    if fill:
-        df = df.fillna({c: v for c, v in fill.items() if v is not None})
-    return assemble_features(df, cols, out)
+    """Assemble ``cols`` into a vector; a null or negative value reads as the column's in ``fill``."""
+    usable = {c: F.when(F.col(c) >= 0, F.col(c)).otherwise(F.lit(fill[c])) for c in cols}
+    return assemble_features(df.withColumns(usable), cols, out)
 
 
 def fit_decision_tree(train: DataFrame, label: str, impurity: str = "entropy",
@@ -53,11 +49,11 @@ def fit_random_forest(train: DataFrame, label: str, impurity: str = "entropy",
                                   seed=seed).fit(train)
 
 
-def fit_logistic_regression(train: DataFrame, label: str, max_iter: int = 10,
+def fit_logistic_regression(train: DataFrame, label: str, max_iter: int = 10, l2: float = 0.0,
                             features: str = "features") -> Model:
-    """Binomial logistic regression: intercept, no penalty, standardisation, threshold 0.5."""
+    """Binomial logistic regression: intercept, ridge penalty, standardisation, threshold 0.5."""
     return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter,
-                              family="binomial", regParam=0.0, fitIntercept=True).fit(train)
+                              family="binomial", regParam=l2, fitIntercept=True).fit(train)
 
 
 def fit_naive_bayes(train: DataFrame, label: str, smoothing: float = 1.0,

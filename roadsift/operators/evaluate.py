@@ -80,9 +80,13 @@ def classification_metrics(scored: DataFrame, label: str = "label",
     One aggregation over the scored rows (per ``group`` if given). ``auc`` is null when the
     rows hold only one label.
     """
-    wide = confusion_counts(scored, label, prediction, classes, group)
-    metrics = _metric_columns(classes)
-    return wide.select(*group, *[expr.alias(name) for name, expr in metrics.items()])
+    return metrics_of_counts(confusion_counts(scored, label, prediction, classes, group), classes, group)
+
+
+def metrics_of_counts(counts: DataFrame, classes: Sequence[int] = _CLASSES,
+                      group: Sequence[str] = ()) -> DataFrame:
+    """The metrics of ``classification_metrics`` from rows of ``confusion_counts``."""
+    return counts.select(*group, *[expr.alias(name) for name, expr in _metric_columns(classes).items()])
 
 
 def score_auc(scored: DataFrame, label: str = "label", score: str = "score",

@@ -1,4 +1,4 @@
-"""Delivery history: the current record per key, the state as of a cut-off, distinct deliveries.
+"""Delivery history: the current record per key, and the state as of a cut-off.
 
 Accident records are re-delivered (exact copies) and revised (a later ``loaded_at``). The
 current table keeps, per key, the latest delivery plus how many distinct deliveries were seen.
@@ -40,9 +40,3 @@ def state_as_of(df: DataFrame, cutoff: str, key: str = "Accident_Index",
     """
     bound = F.lit(cutoff).cast(df.schema[order_col].dataType)
     return latest_per_key(df.where(F.col(order_col) <= bound), key, order_col, count_col)
-
-
-def distinct_deliveries(df: DataFrame, key: str = "Accident_Index",
-                        order_col: str = "loaded_at") -> DataFrame:
-    """One row per distinct (key, ``order_col``) delivery; exact copies count once."""
-    return df.dropDuplicates([key, order_col])

@@ -16,6 +16,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def fixed_layout(df: DataFrame, cols: list[str], rows_per_part: int = 50_000) -> DataFrame:
+    """The same rows, dealt to partitions and ordered by their values in ``cols`` alone.
+
+    Model fits draw their random rows partition by partition and add up numbers in that order. Laid out
+    like this, equal rows give equal models on any cluster and with any number of shuffle partitions.
+    ``df`` is read twice, so it should be a written table.
+    """
+    parts = -(-max(df.count(), 1) // rows_per_part)
+    return df.repartition(parts, *cols).sortWithinPartitions(*cols)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder ``path`` and return a reader over it.
 

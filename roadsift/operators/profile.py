@@ -58,6 +58,12 @@ def collect_modes(df: DataFrame, cols: Sequence[str], sentinel: int = -1,
     return {r["column"]: r[field] for r in column_modes(df, cols, sentinel).collect()}
 
 
+def usual_values(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
+    """Each column's most frequent value that is neither null nor negative; 0 without any."""
+    usable = df.select(*[F.when(F.col(c) >= 0, F.col(c)).alias(c) for c in cols])
+    return {c: mode or 0 for c, mode in collect_modes(usable, cols).items()}
+
+
 def target_correlations(df: DataFrame, target: str, cols: Sequence[str],
                         nulls: str = "zero") -> DataFrame:
     """Pearson correlation of each column with ``target`` as (column, r), in one aggregation.

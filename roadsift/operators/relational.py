@@ -1,29 +1,11 @@
-"""Joins on keys and row counts, for jobs that compose them.
-
-Hot keys (a motorway pile-up can own a large share of all vehicle rows) are left to Spark's
-adaptive skew-join handling, which splits oversized partitions whatever the size of the data.
-"""
+"""Row counts, for jobs that compose them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on_key(left: DataFrame, right: DataFrame, key: str | Sequence[str],
-                how: str = "inner") -> DataFrame:
-    """Equi-join on one or more same-named key columns; null keys never match."""
-    return left.join(right, [key] if isinstance(key, str) else list(key), how)
-
-
-def join_on_composite_key(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                          how: str = "inner") -> DataFrame:
-    """Equi-join on several key columns at once (all must match)."""
-    return left.join(right, list(keys), how)
-
-
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
     """One-row table with the number of rows."""
     return df.agg(F.count(F.lit(1)).alias(name))

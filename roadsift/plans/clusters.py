@@ -17,6 +17,7 @@ from roadsift.operators.cluster import (
     fit_kmeans,
     flag_center_anomalies,
 )
+from roadsift.operators.persist import fixed_layout
 from roadsift.operators.prepare import assemble_features
 from roadsift.plans import study as S
 
@@ -66,7 +67,8 @@ def centre_anomaly_flags(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def fitted_centres(points: DataFrame) -> list[list[float]]:
-    model = fit_kmeans(assemble_features(points, S.FEATURES), K, KMEANS_SEED, MAX_ROUNDS)
+    laid_out = fixed_layout(points.select(*S.ROW_KEYS, *S.FEATURES), [*S.ROW_KEYS, *S.FEATURES])
+    model = fit_kmeans(assemble_features(laid_out, S.FEATURES), K, KMEANS_SEED, MAX_ROUNDS)
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 

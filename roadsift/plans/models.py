@@ -1,9 +1,9 @@
 """The study's five classifiers, trained on the cleaned table's training rows.
 
-Model input: the 11 cleaned features in the study's order as a vector and the label. A null
-feature value (a speed limit left blank) is filled with that feature's mode over the
-training rows, so every test row gets a prediction from every model and the models can be
-compared on identical rows. The naive Bayes parameter and score jobs instead leave out rows
+Model input: the 11 cleaned features in the study's order as a vector and the label. A null or
+negative feature counts as that feature's most frequent other value among the training rows, so
+every test row gets a prediction from every model and the models can be compared on identical rows.
+Training rows are laid out by their values, so a model does not depend on how its input was stored. The naive Bayes parameter and score jobs instead leave out rows
 with a null or negative feature, as a count model requires.
 """
 
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from roadsift.operators import classify as C
 from roadsift.operators.evaluate import classification_metrics, confusion_grid, score_auc
-from roadsift.operators.persist import materialize, write_table
+from roadsift.operators.persist import fixed_layout, materialize, write_table
 from roadsift.operators.prepare import assemble_features
-from roadsift.operators.profile import collect_modes
+from roadsift.operators.profile import usual_values
 from roadsift.plans import study as S
 from roadsift.settings import scratch_path
 
@@ -28,20 +28,22 @@ FOREST_SEED = 42
 
 
 def split_inputs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(train, test) model inputs with nulls filled by training-row modes."""
-    fill = collect_modes(table.where(F.col("is_train")), S.FEATURES)
-    data = C.model_input(table, S.FEATURES, fill)
-    return data.where(F.col("is_train")), data.where(~F.col("is_train"))
+    """(train, test) model inputs of a cleaned, split table, which should be a written one."""
+    train = table.where(F.col("is_train"))
+    fill = usual_values(train, S.FEATURES)
+    laid_out = fixed_layout(train, [*S.ROW_KEYS, S.LABEL, *S.FEATURES])
+    return (C.model_input(laid_out, S.FEATURES, fill),
+            C.model_input(table.where(~F.col("is_train")), S.FEATURES, fill))
 
 
-def fit_model(name: str, train: DataFrame):
-    """Fit one of the study's models with the study's settings."""
+def fit_model(name: str, train: DataFrame, depth: int = 10, trees: int = 10, l2: float = 0.0):
+    """Fit one of the study's models, with the study's settings unless told otherwise."""
     if name == "decision_tree":
-        return C.fit_decision_tree(train, S.LABEL, "entropy", 10, 100, TREE_SEED)
+        return C.fit_decision_tree(train, S.LABEL, "entropy", depth, 100, TREE_SEED)
     if name == "random_forest":
-        return C.fit_random_forest(train, S.LABEL, "entropy", 10, 5, 100, FOREST_SEED)
+        return C.fit_random_forest(train, S.LABEL, "entropy", trees, 5, 100, FOREST_SEED)
     if name == "logistic_regression":
-        return C.fit_logistic_regression(train, S.LABEL, 10)
+        return C.fit_logistic_regression(train, S.LABEL, 10, l2)
     if name == "naive_bayes":
         return C.fit_naive_bayes(train, S.LABEL, 1.0, "multinomial")
     if name == "linear_svm":
@@ -133,17 +135,24 @@ def comparison_tables(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
             confusion_grid(scored, S.LABEL, "prediction", group=["model"]))
 
 
-def fatality_classifier_comparison(spark: SparkSession, base_path: str,
-                                   out_dir: str | None = None) -> DataFrame:
-    """Fit all five models, write their metrics and count grids, return the metrics."""
-    out = out_dir or scratch_path(spark, "fatality_classifier_comparison")
-    scored = write_table(scored_test_rows(S.feature_table(spark, base_path)),
-                         f"{out}/scored_test_rows")
+def compare_models(table: DataFrame, out: str) -> DataFrame:
+    """Fit all five models on a cleaned, split table; write and return their metrics.
+
+    Scored test rows and count grids are written beside them under ``out``.
+    """
+    scored = write_table(scored_test_rows(table), f"{out}/scored_test_rows")
     metrics, grids = comparison_tables(scored)
     write_table(grids, f"{out}/confusion_grids")
     return write_table(metrics, f"{out}/metrics")
 
 
+def fatality_classifier_comparison(spark: SparkSession, base_path: str,
+                                   out_dir: str | None = None) -> DataFrame:
+    """Fit all five models, write their metrics and count grids, return the metrics."""
+    return compare_models(S.feature_table(spark, base_path),
+                          out_dir or scratch_path(spark, "fatality_classifier_comparison"))
+
+
 def classifier_confusion_grids(spark: SparkSession, base_path: str) -> DataFrame:
     """Zero-filled (prediction, label) count grid of each of the five models."""
     scored = scored_test_rows(S.feature_table(spark, base_path))

@@ -1,14 +1,11 @@
 """The study run with Spark's unkeyed seeded samplers instead of keyed draws.
 
-This recipe samples each class frame separately with ``sampleBy`` (seed 0), takes modes that
+This recipe keeps all fatal rows and samples 2% of the others with ``sampleBy`` (seed 0), takes modes that
 count -1 and null as values (a null mode turns -1 into null), collapses codes, splits with
-``randomSplit([0.7, 0.3], seed=123)`` and fits the five models. Spark's seeded samplers draw
-per partition, so on the same input files and partitioning the job chooses the same rows
-every time, and on a different layout it chooses different ones. The keyed jobs in
+``randomSplit([0.7, 0.3], seed=123)``, fits the five models and clusters the training rows. Spark's seeded
+samplers draw per partition, so on the same input files and partitioning the job chooses the same
+rows every time, and on a different layout it chooses different ones. The keyed jobs in
 ``study_queries`` are the layout-independent version.
-
-Rows whose features are null after imputation cannot enter a vector and are left out; naive
-Bayes, which needs non-negative counts, also leaves out rows still holding a negative code. ``rows_left_out`` counts them for each model.
 """
 
 from __future__ import annotations
@@ -16,65 +13,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsift.operators import classify as C
-from roadsift.operators.evaluate import classification_metrics
-from roadsift.operators.persist import materialize
-from roadsift.operators.prepare import assemble_features, collapse_categories
+from roadsift.operators.persist import materialize, write_table
+from roadsift.operators.prepare import collapse_categories
 from roadsift.operators.profile import collect_modes
 from roadsift.plans import study as S
+from roadsift.plans.clusters import kmeans_report, points_of
+from roadsift.plans.models import compare_models
+from roadsift.plans.variants import METRICS
+from roadsift.settings import scratch_path
 
 SAMPLER_SEED = 0
 SPLITTER_SEED = 123
 
 
-def unkeyed_class_sample(merged: DataFrame) -> DataFrame:
-    """Fatal rows sampled at 1.0 and non-fatal rows at 0.02, each frame on its own (seed 0)."""
-    labelled = S.with_label(merged)
-    fatal = labelled.where(F.col(S.LABEL) == 0).sampleBy(S.LABEL, {0: 1.0}, SAMPLER_SEED)
-    other = labelled.where(F.col(S.LABEL) == 1).sampleBy(S.LABEL, {1: 0.02}, SAMPLER_SEED)
-    return fatal.unionByName(other)
-
-
 def clean_counting_missing(sample: DataFrame) -> DataFrame:
     """Modes counting -1 and null (null smallest on ties); -1 becomes the mode, then collapse."""
-    cols = S.FEATURES + [S.LABEL]
-    modes = collect_modes(sample, cols, count_sentinel=True)
-    replaced = sample.withColumns({
-        c: F.when(F.col(c) == -1, F.lit(m).cast("int")).otherwise(F.col(c))
-        for c, m in modes.items()})
-    return collapse_categories(replaced)
-
-
-def unkeyed_study_metrics(spark: SparkSession, base_path: str) -> DataFrame:
-    """Per model: test rows and hold-out metrics of the study run with unkeyed samplers."""
-    sample = materialize(unkeyed_class_sample(S.merged_rows(spark, base_path)))
-    imputed = clean_counting_missing(sample)
-    cleaned = imputed.dropna(subset=S.FEATURES)
-    data = assemble_features(cleaned, S.FEATURES)
-    train, test = data.randomSplit([0.7, 0.3], SPLITTER_SEED)
-    train, test = materialize(train), materialize(test)
-    non_negative = None
-    for c in S.FEATURES:
-        cond = F.col(c) >= 0
-        non_negative = cond if non_negative is None else non_negative & cond
-    fits = {
-        "decision_tree": lambda t: C.fit_decision_tree(t, S.LABEL, "entropy", 10, 100),
-        "logistic_regression": lambda t: C.fit_logistic_regression(t, S.LABEL, 10),
-        "naive_bayes": lambda t: C.fit_naive_bayes(t.where(non_negative), S.LABEL),
-        "random_forest": lambda t: C.fit_random_forest(t, S.LABEL, "entropy", 10, 5, 100),
-        "linear_svm": lambda t: C.fit_linear_svm(t, S.LABEL, 100),
-    }
-    parts = []
-    for name, fit in fits.items():
-        rows = test.where(non_negative) if name == "naive_bayes" else test
-        scored = fit(train).transform(rows)
-        parts.append(scored.select(F.lit(name).alias("model"), S.LABEL, "prediction"))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    whole = F.least(*[F.col(c).isNotNull() for c in S.FEATURES])
-    left_out, left_out_bayes = imputed.agg(
-        F.count_if(~whole), F.count_if(~(whole & F.coalesce(non_negative, F.lit(False))))).first()
-    return classification_metrics(scored, S.LABEL, "prediction", group=["model"]).withColumn(
-        "rows_left_out", F.when(F.col("model") == "naive_bayes", F.lit(left_out_bayes).cast("long"))
-        .otherwise(F.lit(left_out).cast("long")))
+    modes = collect_modes(sample, S.FEATURES, count_sentinel=True)
+    return collapse_categories(sample.withColumns({
+        c: F.when(F.col(c) == -1, F.lit(m).cast("int")).otherwise(F.col(c)) for c, m in modes.items()}))
+
+
+def randomly_split(rows: DataFrame) -> DataFrame:
+    """All rows, each marked for training or test by Spark's ``randomSplit``; ``rows`` is read twice."""
+    train, test = rows.randomSplit([S.TRAIN_FRACTION, 1 - S.TRAIN_FRACTION], SPLITTER_SEED)
+    return train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
+
+
+def unkeyed_study_metrics(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
+    """Per model: training and test rows and hold-out metrics of the study run with unkeyed samplers.
+
+    Writes the sampled, marked rows, the metrics, the count grids and the k-means report.
+    """
+    out = out_dir or scratch_path(spark, "unkeyed_study")
+    sample = materialize(S.unkeyed_sample(S.merged_rows(spark, base_path), SAMPLER_SEED))
+    cleaned = materialize(clean_counting_missing(sample).select(*S.ROW_KEYS, S.LABEL, *S.FEATURES))
+    table = write_table(randomly_split(cleaned), f"{out}/sampled_rows")
+    write_table(kmeans_report(points_of(table)), f"{out}/kmeans_report")
+    train = table.where("is_train").count()
+    return compare_models(table, out).select(
+        "model", F.lit(train).cast("long").alias("train_rows"), "test_rows", *METRICS)

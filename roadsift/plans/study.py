@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsift.functions.columns import keyed_uniform, severity_label
+from roadsift.operators.history import latest_per_key
 from roadsift.operators.persist import materialize
 from roadsift.operators.prepare import collapse_categories, feature_array, impute_mode
 from roadsift.operators.profile import (
@@ -104,6 +105,23 @@ def sampled_rows(spark: SparkSession, base_path: str, draw_col: str | None = Non
     return balanced_sample(merge_exports(t["accidents"], t["vehicles"], few), draw_col=draw_col)
 
 
+def deduplicated_exports(spark: SparkSession, base_path: str) -> dict[str, DataFrame]:
+    """Current accidents, and vehicles without repeated rows, which their two keys tell apart.
+
+    Casualty rows have no such key. They are as delivered: compare whole rows, after any filter.
+    """
+    t = load_exports(spark, base_path)
+    return t | {"accidents": latest_per_key(t["accidents"], KEY, "loaded_at", None),
+                "vehicles": t["vehicles"].dropDuplicates([KEY, VEHICLE])}
+
+
+def deduplicated_sample(spark: SparkSession, base_path: str) -> DataFrame:
+    """The balanced sample of the deduplicated merged rows, joined from sampled casualties only."""
+    t = deduplicated_exports(spark, base_path)
+    few = sampled_casualties(t["accidents"], t["casualties"]).distinct()
+    return balanced_sample(merge_exports(t["accidents"], t["vehicles"], few))
+
+
 def unkeyed_sample(merged: DataFrame, seed: int = SAMPLE_SEED,
                    fractions: dict[int, float] | None = None) -> DataFrame:
     """The same undersampling with Spark's seeded ``sampleBy`` (rows vary with partitioning)."""
@@ -122,9 +140,9 @@ def clean_features(sample: DataFrame, modes: dict[str, int | None] | None = None
     return collapse_categories(impute_mode(sample, modes))
 
 
-def build_feature_table(sample: DataFrame) -> DataFrame:
+def build_feature_table(sample: DataFrame, modes: dict[str, int | None] | None = None) -> DataFrame:
     """The cleaned table: keys, label, 11 cleaned features and the keyed training flag."""
-    cleaned = mark_split(clean_features(sample), ROW_KEYS, SPLIT_SEED, TRAIN_FRACTION)
+    cleaned = mark_split(clean_features(sample, modes), ROW_KEYS, SPLIT_SEED, TRAIN_FRACTION)
     return cleaned.select(*ROW_KEYS, LABEL, *FEATURES, "is_train")
 
 
@@ -238,8 +256,3 @@ def vectors(table: DataFrame) -> DataFrame:
     complete = table.dropna(subset=FEATURES)
     return complete.select(*ROW_KEYS, LABEL, "is_train",
                            feature_array(FEATURES).alias("features"))
-
-
-def keyed_draw(seed: int = SAMPLE_SEED):
-    """The row draw used by the sample (seed 0) and the split (seed 123)."""
-    return keyed_uniform(seed, *ROW_KEYS)

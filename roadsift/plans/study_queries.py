@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from roadsift.functions.columns import keyed_uniform, severity_label
 from roadsift.operators.evaluate import classification_metrics, confusion_grid
-from roadsift.operators.history import latest_per_key
 from roadsift.operators.persist import write_table
 from roadsift.operators.prepare import collapse_categories, impute_mode
 from roadsift.operators.profile import collect_modes, feature_summary
@@ -247,9 +246,8 @@ def hard_prediction_auc(spark: SparkSession, base_path: str) -> DataFrame:
 
 def merged_rows_deduplicated(spark: SparkSession, base_path: str) -> DataFrame:
     """The merged rows built from current accidents and distinct vehicles and casualties."""
-    t = load_exports(spark, base_path)
-    current = latest_per_key(t["accidents"], KEY, "loaded_at", None)
-    return S.merge_exports(current, t["vehicles"].distinct(), t["casualties"].distinct())
+    t = S.deduplicated_exports(spark, base_path)
+    return S.merge_exports(t["accidents"], t["vehicles"], t["casualties"].distinct())
 
 
 def merged_column_correlations(spark: SparkSession, base_path: str) -> DataFrame:

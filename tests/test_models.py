@@ -122,14 +122,25 @@ def test_fixed_centre_laws(spark, sf_mid):
     assert len(per_feature) == 11 and all(r.n == points.count() for r in per_feature)
 
 
-def test_unkeyed_study_is_repeatable_on_the_same_layout(spark, sf_small):
+def test_unkeyed_study_scores_all_rows_and_repeats_them(spark, sf_small, out_dir):
     from roadsift.plans.replay import unkeyed_study_metrics
-    first = sorted(map(tuple, unkeyed_study_metrics(spark, sf_small).collect()))
-    second = sorted(map(tuple, unkeyed_study_metrics(spark, sf_small).collect()))
-    assert first == second
-    assert {r[0] for r in first} == set(models.MODEL_NAMES)
-    for r in first:
-        assert r[1] > 0 and r[3] == pytest.approx(1 - r[2])
+    found = unkeyed_study_metrics(spark, sf_small, out_dir).collect()
+    rows = spark.read.parquet(f"{out_dir}/sampled_rows")
+    again = unkeyed_study_metrics(spark, sf_small, f"{out_dir}-again")
+    assert sorted(map(tuple, found)) == sorted(map(tuple, again.collect()))
+    assert sorted(map(repr, rows.collect())) == sorted(
+        map(repr, spark.read.parquet(f"{out_dir}-again/sampled_rows").collect()))
+    merged = S.with_label(S.merged_rows(spark, sf_small)).groupBy("label").count().collect()
+    n0, n1 = (next(r["count"] for r in merged if r.label == label) for label in (0, 1))
+    kept = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    assert kept[0] == n0 and abs(kept[1] - 0.02 * n1) <= 4 * math.sqrt(0.0196 * n1)
+    assert {r.model for r in found} == set(models.MODEL_NAMES)
+    for r in found:
+        assert r.train_rows == rows.where("is_train").count()
+        assert r.train_rows + r.test_rows == sum(kept.values())
+        assert r.error_rate == pytest.approx(1 - r.accuracy)
+    assert spark.read.parquet(f"{out_dir}/confusion_grids").count() == 20
+    assert spark.read.parquet(f"{out_dir}/kmeans_report").count() == 33
 
 
 def test_every_column_screen_agrees_with_the_feature_screen(spark, sf_small):
@@ -137,14 +148,3 @@ def test_every_column_screen_agrees_with_the_feature_screen(spark, sf_small):
     for r in study_queries.severity_feature_screen(spark, sf_small).collect():
         assert every[r.feature].r == pytest.approx(r.r) and every[r.feature].selected == r.selected
     assert len(every) > 40 and "Accident_Severity" not in every
-
-
-def test_unkeyed_study_counts_the_rows_it_leaves_out(spark, sf_small):
-    from roadsift.plans import replay
-    from roadsift.plans import study as S
-    rows = replay.clean_counting_missing(
-        replay.unkeyed_class_sample(S.merged_rows(spark, sf_small))).select(*S.FEATURES).collect()
-    null = sum(None in r for r in rows)
-    negative = sum(None not in r and min(r) < 0 for r in rows)
-    found = {r.model: r.rows_left_out for r in replay.unkeyed_study_metrics(spark, sf_small).collect()}
-    assert found.pop("naive_bayes") == null + negative and set(found.values()) == {null}

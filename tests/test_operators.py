@@ -20,18 +20,21 @@ from roadsift.operators.prepare import (
     recode_values,
 )
 from roadsift.operators.profile import column_modes, target_correlations
-from roadsift.operators.relational import join_on_composite_key, join_on_key
 from roadsift.operators.sampling import rebalance_classes, train_test_split
+from roadsift.plans import study as S
 
 
-def test_joins_drop_null_and_unmatched_keys(spark):
-    acc = spark.createDataFrame([("A",), ("B",), (None,)], "k string")
-    veh = spark.createDataFrame([("A", 1), ("A", 2), ("C", 1), (None, 1)], "k string, v int")
-    cas = spark.createDataFrame([("A", 1), ("A", 1), ("A", 3)], "k string, v int")
-    av = join_on_key(acc, veh, "k")
-    assert av.count() == 2
-    avc = join_on_composite_key(av, cas, ["k", "v"])
-    assert sorted(tuple(r) for r in avc.collect()) == [("A", 1), ("A", 1)]
+def test_merge_drops_null_and_unmatched_keys(spark):
+    def rows(schema, *found):
+        cols = {c: F.lit(1) for c in (*S.ACCIDENT_FEATURES, *S.VEHICLE_FEATURES, "Accident_Severity", "loaded_at")}
+        return spark.createDataFrame(found, schema).withColumns(cols)
+
+    key, vehicle, casualty = "Accident_Index string", "Vehicle_Reference int", "Casualty_Reference int"
+    merged = S.merge_exports(
+        rows(key, ("A",), ("B",), (None,)),
+        rows(f"{key}, {vehicle}", ("A", 1), ("A", 2), ("C", 1), (None, 1)),
+        rows(f"{key}, {vehicle}, {casualty}", ("A", 1, 1), ("A", 1, 1), ("A", 3, 1), (None, 1, 1)))
+    assert sorted(tuple(r) for r in merged.select(S.ROW_KEYS).collect()) == [("A", 1, 1), ("A", 1, 1)]
 
 
 def test_recode_collapse_and_idempotence(spark):

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadsift.operators.persist import publish, published
 from roadsift.settings import scratch_path
-from roadsift.sources.tables import EXPORT_SCHEMAS, scan_csv
+from roadsift.sources.tables import EXPORT_SCHEMAS, ORIGINAL_NAMES, scan_csv
 
 EXPORTS = ("accidents", "vehicles", "casualties")
 OK = "ok"
@@ -37,13 +37,14 @@ def ingest_exports(spark: SparkSession, exports: dict[str, DataFrame], out_dir:
     """Write typed, quarantined tables for each export and return per-table row counts."""
     parts, run = [], f"run-{uuid.uuid4().hex}"
     for table in EXPORTS:
-        df = exports[table]
-        tagged = df.withColumn("ingest_outcome", quarantine_reason(df, table))
+        df, read = exports[table], Observation()
+        tagged = df.withColumn("ingest_outcome", quarantine_reason(df, table)).observe(
+            read, F.count(F.lit(1)).alias("rows"))
         path = f"{out_dir}/{run}/{table}"
         tagged.write.mode("errorifexists").partitionBy("ingest_outcome").parquet(path)
         written = spark.read.parquet(path)
         parts.append(written.agg(
-            F.lit(table).alias("table_name"), F.lit(df.count()).cast("bigint").alias("rows_read"),
+            F.lit(table).alias("table_name"), F.lit(read.get["rows"]).cast("bigint").alias("rows_read"),
             F.count_if(F.col("ingest_outcome") == OK).alias("rows_written"),
             F.count_if(F.col("ingest_outcome") != OK).alias("rows_quarantined")))
     publish(spark, out_dir, run, list(EXPORTS))
@@ -57,6 +58,38 @@ def written_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
         f"{out_dir}/{run}/{table}/ingest_outcome={OK}")
 
 
+def column_totals(rows: DataFrame, table: str) -> DataFrame:
+    """Control totals of a written export, to compare with its sender's, one row for each column.
+
+    ``header`` is the column's name in the files; ``filled`` counts values and ``total`` adds them up, texts by
+    their length. It is null for times and for columns without values.
+    """
+    headers = {ours: theirs for theirs, ours in ORIGINAL_NAMES.items()}
+
+    def total(name: str, kind: str) -> Column:
+        if kind == "timestamp_ntz":
+            return F.lit(None).cast("double")
+        return F.sum(F.length(name) if kind == "string" else F.col(name)).cast("double")
+
+    sums = rows.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.struct(F.count(c).alias("filled"), total(c, kind).alias("total")).alias(c) for c, kind in rows.dtypes])
+    return sums.select("rows", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(headers.get(c, c)).alias("header"), F.col(c).alias("sums"))
+        for c in rows.columns]))).select(
+        F.lit(table).alias("table_name"), "column_name", "header", "rows", "sums.filled", "sums.total")
+
+
+def load_csv_exports(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Load the exports from the CSV folders ``accidents``, ``vehicles`` and ``casualties`` under ``source``.
+
+    Typed tables and quarantined rows go to ``out_dir``, as in ``ingest_exports``: loading again replaces what
+    readers see. Returns the control totals of the loaded rows.
+    """
+    ingest_exports(spark, {t: scan_csv(spark, f"{source}/{t}", EXPORT_SCHEMAS[t]) for t in EXPORTS}, out_dir)
+    parts = [column_totals(written_table(spark, out_dir, t), t) for t in EXPORTS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def read_exports(spark: SparkSession, base_path: str, fmt: str = "parquet"
                  ) -> dict[str, DataFrame]:
     """The exports under ``base_path`` (``<table>.parquet`` or ``<table>.csv``), keys as text."""

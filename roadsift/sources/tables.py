@@ -6,14 +6,15 @@ exponent form, so letting a reader infer types would silently turn keys into dou
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
-    MapType,
     StringType,
     StructField,
     StructType,
@@ -92,34 +93,46 @@ def load_exports(spark: SparkSession, base_path: str) -> dict[str, DataFrame]:
             for name in ("accidents", "vehicles", "casualties")}
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType, columns: int = 128) -> DataFrame:
     """Read CSV exports with header rows, matching columns by name in every file.
 
-    ``path`` is a file or a folder of files, which may list their columns in different orders.
-    Returns the columns of ``schema``, null where a file lacks one, and ``unreadable``: the texts
-    that do not fit their column's type, by column name, or null. An empty field is null.
+    ``path`` is a file, a folder of files or a pattern. The files may list their columns, at most
+    ``columns``, in different orders, and some may lack columns or have others. Returns the columns of
+    ``schema``, null where a file lacks one, and ``unreadable``: the texts that do not fit their column's
+    type, by column name, or null. An empty field is null; other text stays as it is, line breaks included.
+
+    All files are read in one go. Fields may hold line breaks, so one task reads each file from its
+    first line, which is how it knows the file's header when it comes to the other rows.
     """
-    files: dict[tuple[str, ...], list[str]] = {}
-    reader = spark.read.option("multiLine", "true").option("escape", '"')
-    for row in spark.read.format("binaryFile").load(path).select("path").collect():
-        header = tuple(spark.read.option("escape", '"').csv(row.path).first() or ())
-        files.setdefault(header, []).append(row.path)
-
-    def typed(header: tuple[str, ...], paths: list[str]) -> DataFrame:
-        names = [ORIGINAL_NAMES.get((h or "").strip(), (h or "").strip()) for h in header]
-        texts = reader.option("header", "true").schema(StructType(
-            [StructField(f"c{i}", StringType()) for i in range(len(names))])).csv(paths)
-        raw = {f.name: F.col(f"c{names.index(f.name)}") if f.name in names
-               else F.lit(None).cast("string") for f in schema.fields}
-        values = {f.name: raw[f.name].try_cast(f.dataType) for f in schema.fields}
-        misfits = F.filter(F.array(*[
-            F.struct(F.lit(n).alias("column"), F.when(values[n].isNull(), raw[n]).alias("text"))
-            for n in raw]), lambda x: x.text.isNotNull())
-        return texts.select(*[v.alias(n) for n, v in values.items()], F.when(
-            F.size(misfits) > 0, F.map_from_entries(misfits)).alias("unreadable"))
-
-    parts = [typed(header, paths) for header, paths in sorted(files.items(), key=str) if header]
-    if not parts:
-        return spark.createDataFrame([], StructType(
-            [*schema.fields, StructField("unreadable", MapType(StringType(), StringType()))]))
-    return reduce(DataFrame.unionByName, parts)
+    names = [f.name for f in schema.fields]
+    original = ORIGINAL_NAMES
+
+    def by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, places = None, []
+        for batch in batches:
+            at = 0
+            runs = pa.compute.run_end_encode(batch.column(columns).cast(pa.string()))
+            for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+                if file != current:
+                    first = [batch.column(i)[at].as_py() for i in range(columns)]
+                    header = [(h or "").strip("\ufeff ") for h in first]
+                    header = [original.get(h, h) for h in header]
+                    places = [header.index(n) if n in header else None for n in names]
+                    current, at = file, at + 1
+                part = batch.slice(at, end - at)
+                at = end
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(len(part), pa.string()) if i is None else part.column(i).cast(pa.string())
+                     for i in places], names=names)
+
+    fields = StructType([StructField(f"c{i}", StringType()) for i in range(columns)])
+    texts = spark.read.option("multiLine", "true").option("escape", '"').schema(fields).csv(path).select(
+        "*", F.col("_metadata.file_path").alias("file")).mapInArrow(
+        by_name, StructType([StructField(n, StringType()) for n in names]))
+    raw = {n: F.nullif(F.col(n), F.lit("")) for n in names}
+    values = {f.name: raw[f.name].try_cast(f.dataType) for f in schema.fields}
+    misfits = F.filter(F.array(*[
+        F.struct(F.lit(n).alias("column"), F.when(values[n].isNull(), raw[n]).alias("text"))
+        for n in names]), lambda x: x.text.isNotNull())
+    return texts.select(*[v.alias(n) for n, v in values.items()], F.when(
+        F.size(misfits) > 0, F.map_from_entries(misfits)).alias("unreadable"))

@@ -1,63 +1,47 @@
 """The current accidents table: merged from deliveries, and rebuilt as of a past cut-off.
 
-The persistent table is cut into buckets of keys. A merge writes a new folder with the buckets that
-its batch touches and then publishes it in one small write, so a merge that breaks off changes
-nothing and can be run again. Each key keeps the times of its deliveries, so applying the same rows
-again, in any order or batching, leaves the table unchanged.
+The persistent table keeps the times of each accident's deliveries, so applying the same rows again, in
+any order or batching, leaves it unchanged.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from roadsift.operators.history import state_as_of
-from roadsift.operators.persist import publish, published
+from roadsift.operators.versions import has_batch, merged_buckets, publish, stored_rows
 from roadsift.settings import scratch_path
 from roadsift.sources.tables import ACCIDENTS_SCHEMA, read_table
 
 KEY, LOADED = "Accident_Index", "loaded_at"
 ACCIDENT_COLUMNS = [f.name for f in ACCIDENTS_SCHEMA.fields]
+_STORED = StructType([*ACCIDENTS_SCHEMA.fields,
+                      StructField("seen", ArrayType(ACCIDENTS_SCHEMA[LOADED].dataType))])
 
 
-def _rows_of(spark: SparkSession, root: str, folders: dict[str, str]) -> DataFrame:
-    """Stored rows of the given buckets: the accident's columns and its deliveries' times."""
-    kind = StructType([*ACCIDENTS_SCHEMA.fields,
-                       StructField("seen", ArrayType(ACCIDENTS_SCHEMA[LOADED].dataType))])
-    if not folders:
-        return spark.createDataFrame([], kind)
-    return spark.read.schema(kind).parquet(
-        *[f"{root}/{folder}/bucket={bucket}" for bucket, folder in sorted(folders.items())])
+def _latest(rows: DataFrame, together: list[str]) -> DataFrame:
+    """Each key's latest delivery, with the times of all."""
+    of_key = Window.partitionBy(*together)
+    return rows.withColumns({
+        "seen": F.array_distinct(F.flatten(F.collect_list("seen").over(of_key))),
+        "place": F.row_number().over(of_key.orderBy(F.desc(LOADED)))}).where("place = 1")
 
 
-def merge_deliveries(spark: SparkSession, table_root: str, batch: DataFrame,
-                     buckets: int = 64) -> DataFrame:
+def merge_deliveries(spark: SparkSession, table_root: str, batch: DataFrame, buckets: int = 64,
+                     batch_id: int | None = None) -> DataFrame:
     """Merge a batch of accident deliveries into the current table under ``table_root``.
 
     Returns the current table after the merge: one row per key with the latest delivery's
-    columns and ``deliveries``, the number of distinct deliveries merged for the key. Only key
-    buckets that the batch touches are read and written; keep ``buckets`` the same for a table.
+    columns and ``deliveries``, the number of distinct deliveries merged for the key. A batch whose number has
+    been merged before is passed over.
     """
-    bucket = F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int").alias("bucket")
-    fresh = batch.select(*ACCIDENT_COLUMNS).where(F.col(KEY).isNotNull()).dropDuplicates([KEY, LOADED])
-    touched = {str(r.bucket) for r in fresh.select(bucket).distinct().collect()}
-    held = published(spark, table_root)
-    if touched:
-        before = _rows_of(spark, table_root, {b: f for b, f in held.items() if b in touched})
-        rows = before.unionByName(fresh.withColumn("seen", F.array(LOADED))).select("*", bucket)
-        of_key = Window.partitionBy("bucket", KEY)
-        merged = rows.repartition("bucket").withColumns({
-            "seen": F.array_distinct(F.flatten(F.collect_list("seen").over(of_key))),
-            "place": F.row_number().over(of_key.orderBy(F.desc(LOADED)))})
-        folder = f"merge-{uuid.uuid4().hex}"
-        merged.where("place = 1").drop("place").write.partitionBy("bucket").parquet(
-            f"{table_root}/{folder}")
-        publish(spark, table_root, folder, sorted(touched))
-        held |= dict.fromkeys(touched, folder)
-    return _rows_of(spark, table_root, held).select(
+    if not has_batch(spark, table_root, batch_id):
+        fresh = batch.dropDuplicates([KEY, LOADED]).withColumn("seen", F.array(LOADED))
+        publish(spark, table_root,
+                merged_buckets(spark, table_root, _STORED, fresh, KEY, _latest, buckets), batch_id)
+    return stored_rows(spark, table_root, _STORED).select(
         *ACCIDENT_COLUMNS, F.size("seen").cast("bigint").alias("deliveries"))
 
 

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from roadsift.operators.persist import publish, published
+from roadsift.operators.versions import publish, published
 from roadsift.settings import scratch_path
 from roadsift.sources.tables import EXPORT_SCHEMAS, ORIGINAL_NAMES, scan_csv
 
@@ -47,7 +47,7 @@ def ingest_exports(spark: SparkSession, exports: dict[str, DataFrame], out_dir:
             F.lit(table).alias("table_name"), F.lit(read.get["rows"]).cast("bigint").alias("rows_read"),
             F.count_if(F.col("ingest_outcome") == OK).alias("rows_written"),
             F.count_if(F.col("ingest_outcome") != OK).alias("rows_quarantined")))
-    publish(spark, out_dir, run, list(EXPORTS))
+    publish(spark, out_dir, dict.fromkeys(EXPORTS, run))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

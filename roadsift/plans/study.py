@@ -186,13 +186,12 @@ def feature_screen(sample: DataFrame, threshold: float = CORRELATION_THRESHOLD)
                     .alias("selected"))
 
 
-def every_column_screen(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame,
-                        threshold: float = CORRELATION_THRESHOLD) -> DataFrame:
-    """(table_name, column_name, r, selected) for every numeric column of the merged table.
+def every_column_sample(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame,
+                        ) -> tuple[DataFrame, list[str]]:
+    """The balanced sample with every numeric column of the three exports, and these columns' names.
 
-    This is how the study's features were found: each int and double column of the three exports,
-    less the severity that became the label, is correlated with it over the balanced sample, null
-    read as 0. The vehicle number counts under vehicles only.
+    The columns are named ``table: column``. The severity that became the label is not among them, and the
+    vehicle number counts under vehicles only.
     """
     tables = {"accidents": accidents, "vehicles": vehicles, "casualties": casualties}
     numeric = {name: [c for c, kind in df.dtypes if kind in ("int", "double")
@@ -205,8 +204,18 @@ def every_column_screen(accidents: DataFrame, vehicles: DataFrame, casualties: D
     few = named(sampled_casualties(accidents, casualties), "casualties", *ROW_KEYS)
     merged = named(vehicles, "vehicles", KEY, VEHICLE).join(few, [KEY, VEHICLE]).join(
         named(accidents, "accidents", KEY, "Accident_Severity"), KEY)
-    r = target_correlations(balanced_sample(merged), LABEL,
-                            [f"{name}: {c}" for name, cols in numeric.items() for c in cols])
+    return balanced_sample(merged), [f"{name}: {c}" for name, cols in numeric.items() for c in cols]
+
+
+def every_column_screen(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame,
+                        threshold: float = CORRELATION_THRESHOLD) -> DataFrame:
+    """(table_name, column_name, r, selected) for every numeric column of the merged table.
+
+    This is how the study's features were found: each column is correlated with the label over the balanced
+    sample, null read as 0.
+    """
+    sample, columns = every_column_sample(accidents, vehicles, casualties)
+    r = target_correlations(sample, LABEL, columns)
     parts = F.split("column", ": ")
     return r.select(parts[0].alias("table_name"), parts[1].alias("column_name"), "r",
                     F.coalesce(F.abs("r") > threshold, F.lit(False)).alias("selected"))

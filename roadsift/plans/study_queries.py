@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadsift.functions.columns import keyed_uniform, severity_label
 from roadsift.operators.evaluate import classification_metrics, confusion_grid
+from roadsift.operators.information import choose_features
 from roadsift.operators.persist import write_table
 from roadsift.operators.prepare import collapse_categories, impute_mode
 from roadsift.operators.profile import collect_modes, feature_summary
@@ -256,6 +257,18 @@ def merged_column_correlations(spark: SparkSession, base_path: str) -> DataFrame
     return S.every_column_screen(t["accidents"], t["vehicles"], t["casualties"])
 
 
+def non_redundant_feature_choice(spark: SparkSession, base_path: str) -> DataFrame:
+    """Columns of the merged table that each tell something new about the label, in order of choice."""
+    t = load_exports(spark, base_path)
+    sample, columns = S.every_column_sample(t["accidents"], t["vehicles"], t["casualties"])
+    # A casualty's severity is part of the answer, and row numbers mean nothing.
+    columns = [c for c in columns if c.split(": ")[1] not in ("Casualty_Severity", VEHICLE, S.CASUALTY)]
+    chosen = choose_features(sample, columns, S.LABEL, most=len(S.FEATURES))
+    return spark.createDataFrame(
+        [(i, *c.column.split(": "), c.information, c.gain) for i, c in enumerate(chosen, 1)],
+        "step int, table_name string, column_name string, information double, gain double")
+
+
 def collapsed_vehicle_codes(spark: SparkSession, base_path: str) -> DataFrame:
     """Vehicle rows with their accident's junction code, all code columns collapsed."""
     t = load_exports(spark, base_path)

@@ -1,27 +1,32 @@
 """Streaming jobs over the accident delivery stream (files arriving in a folder).
 
-Every job keeps its progress and state in a checkpoint folder, so it can be stopped and
-restarted at any point: a restart resumes after the last committed micro-batch. Keyed state
-(per accident) is kept by Spark's state store; jobs whose result changes per key emit each
-micro-batch's updated keys to an append-only change log (``batch_id=<n>`` folders), and the
-final table is the latest change per key. A micro-batch replayed after a failure rewrites
-nothing it already committed, so nothing is emitted twice.
-
-For large state, run with the RocksDB state store provider (see ``roadsift.settings``).
+Every job keeps its progress in a checkpoint folder, so it can be stopped and restarted at any point: a
+restart resumes after the last committed micro-batch. Jobs whose result changes merge each micro-batch into
+stored tables (see ``operators.versions``), which know the number of their last batch: one that is replayed
+after a failure changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 
 from roadsift.functions.columns import accident_date
-from roadsift.operators.history import latest_per_key
-from roadsift.operators.persist import is_missing
+from roadsift.operators.versions import has_batch, merged_buckets, publish, published, stored_rows
+from roadsift.plans.history import merge_deliveries
 from roadsift.sources.tables import ACCIDENTS_SCHEMA, CASUALTIES_SCHEMA
 
 KEY, LOADED = "Accident_Index", "loaded_at"
@@ -46,26 +51,6 @@ def read_stream(spark: SparkSession, source: str, schema: StructType,
     return reader.parquet(source)
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-        return True
-    except AnalysisException as error:
-        if is_missing(error):
-            return False
-        raise
-
-
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink appending each micro-batch's rows under ``path/batch_id=<n>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path}/batch_id={batch_id}"
-        if _committed(batch.sparkSession, target):
-            return  # a replay of a batch already written in full
-        batch.write.mode("append").parquet(target)
-    return write
-
-
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Process everything available now, commit, and stop (restartable from ``checkpoint``)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -74,25 +59,15 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def latest_changes(spark: SparkSession, path: str, schema: StructType | None = None
-                   ) -> DataFrame:
-    """The latest change per accident key in a change log."""
-    log = spark.read.parquet(path)
-    return latest_per_key(log, KEY, "batch_id", None).drop("batch_id")
+def merge_stream(spark: SparkSession, source: str, root: str, merge: Callable[[DataFrame, int], object],
+                 max_files_per_trigger: int | None = None) -> None:
+    """Pass every batch of accident deliveries that waits, and its number, to ``merge``."""
+    stream = read_stream(spark, source, ACCIDENTS_SCHEMA, max_files_per_trigger)
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), f"{root}/checkpoint")
 
 
 # --- Current accidents -------------------------------------------------------------------
 
-def current_table_updates(stream: DataFrame) -> DataFrame:
-    """Per-key running state: latest delivery's columns and the distinct deliveries seen."""
-    others = [c for c in ACCIDENT_COLUMNS if c not in (KEY, LOADED)]
-    agg = stream.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-        F.max(F.struct(F.col(LOADED), *others)).alias("cur"),
-        F.size(F.collect_set(LOADED)).cast("bigint").alias("deliveries"))
-    return agg.select(KEY, *[F.col(f"cur.{c}").alias(c) for c in ACCIDENT_COLUMNS if c != KEY],
-                      "deliveries")
-
-
 def ingest_current_accidents(spark: SparkSession, source: str, root: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Fold the accident delivery stream into the current table; safe to stop and rerun.
@@ -100,11 +75,10 @@ def ingest_current_accidents(spark: SparkSession, source: str, root: str,
     An older delivery never replaces a newer stored record, and each distinct delivery counts
     once in ``deliveries`` however often it arrives.
     """
-    stream = read_stream(spark, source, ACCIDENTS_SCHEMA, max_files_per_trigger)
-    writer = current_table_updates(stream).writeStream.outputMode("update") \
-        .foreachBatch(changelog_writer(f"{root}/changes"))
-    run_until_caught_up(writer, f"{root}/checkpoint")
-    return latest_changes(spark, f"{root}/changes").select(*ACCIDENT_COLUMNS, "deliveries")
+    table = f"{root}/current"
+    merge_stream(spark, source, root, lambda batch, n: merge_deliveries(
+        spark, table, batch, batch_id=n), max_files_per_trigger)
+    return merge_deliveries(spark, table, spark.createDataFrame([], ACCIDENTS_SCHEMA))
 
 
 # --- Distinct deliveries ------------------------------------------------------------------
@@ -120,83 +94,120 @@ def dedup_deliveries(spark: SparkSession, source: str, root: str,
     return spark.read.parquet(f"{root}/distinct").select(*ACCIDENT_COLUMNS)
 
 
-# --- Revisions ----------------------------------------------------------------------------
+# --- Revisions and fatal alerts ----------------------------------------------------------
+
+_REPORT = StructType().add("at", TimestampNTZType()).add("severity", IntegerType())
+_REPORTS = (StructType().add(KEY, StringType()).add("seen", ArrayType(TimestampNTZType()))
+            .add("first", _REPORT).add("last", _REPORT).add("fatal_at", TimestampNTZType())
+            .add("alerted_in", LongType()))
+
+
+def merge_reports(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge deliveries into the table of what has been reported of each accident, and when.
+
+    ``alerted_in`` is the number of the batch that first reported an accident as fatal. It never changes, so
+    the accidents of a batch are its alerts, and each accident is in one of them.
+    """
+    if has_batch(spark, root, batch_id):
+        return
+
+    def merged(rows: DataFrame, together: list[str]) -> DataFrame:
+        return rows.groupBy(*together).agg(
+            F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"), F.min("first").alias("first"),
+            F.max("last").alias("last"), F.min("fatal_at").alias("fatal_at"),
+            F.min("alerted_in").alias("alerted_in")).withColumn("alerted_in", F.coalesce(
+                "alerted_in", F.when(F.col("fatal_at").isNotNull(), F.lit(batch_id).cast("long"))))
+
+    report = F.struct(F.col(LOADED).alias("at"), F.col("Accident_Severity").alias("severity"))
+    fresh = batch.select(KEY, F.array(LOADED).alias("seen"), report.alias("first"), report.alias("last"),
+                         F.when(F.col("Accident_Severity") == 1, F.col(LOADED)).alias("fatal_at"),
+                         F.lit(None).cast("long").alias("alerted_in"))
+    publish(spark, root, merged_buckets(spark, root, _REPORTS, fresh, KEY, merged), batch_id)
+
+
+def _reports(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None) -> DataFrame:
+    table = f"{root}/reports"
+    merge_stream(spark, source, root, lambda batch, n: merge_reports(spark, table, batch, n),
+                 max_files_per_trigger)
+    return stored_rows(spark, table, _REPORTS)
+
 
 def track_revisions(spark: SparkSession, source: str, root: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Accidents delivered more than once, with first and latest delivery and severity."""
-    stream = read_stream(spark, source, ACCIDENTS_SCHEMA, max_files_per_trigger)
-    sev = F.struct(F.col(LOADED).alias("at"), F.col("Accident_Severity").alias("severity"))
-    agg = stream.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-        F.size(F.collect_set(LOADED)).cast("bigint").alias("deliveries"),
-        F.min(sev).alias("first"), F.max(sev).alias("last"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        changelog_writer(f"{root}/changes"))
-    run_until_caught_up(writer, f"{root}/checkpoint")
-    latest = latest_changes(spark, f"{root}/changes")
-    return latest.where(F.col("deliveries") >= 2).select(
-        KEY, "deliveries", F.col("first.at").alias("first_loaded_at"),
+    return _reports(spark, source, root, max_files_per_trigger).where(F.size("seen") >= 2).select(
+        KEY, F.size("seen").cast("bigint").alias("deliveries"), F.col("first.at").alias("first_loaded_at"),
         F.col("last.at").alias("last_loaded_at"), F.col("first.severity").alias("first_severity"),
         F.col("last.severity").alias("last_severity"))
 
 
+def new_fatal_alerts(spark: SparkSession, source: str, root: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """One alert per accident first reported fatal, with deliveries made before that report.
+
+    Deliveries arrive in any order, so times and counts come from all of them, also later ones.
+    """
+    earlier = F.size(F.filter("seen", lambda t: t < F.col("fatal_at")))
+    return _reports(spark, source, root, max_files_per_trigger).where("alerted_in IS NOT NULL").select(
+        KEY, F.col("fatal_at").alias("fatal_loaded_at"), earlier.cast("bigint").alias("earlier_deliveries"))
+
+
 # --- Daily counts -------------------------------------------------------------------------
 
-def daily_severity_counts(spark: SparkSession, source: str, root: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Accidents per (day, severity) from deliveries arriving within 30 days of the accident.
+_COUNTED = StructType().add("at", TimestampNTZType()).add("accident_date", DateType()).add(
+    "severity", IntegerType())
+_ON_TIME = StructType().add(KEY, StringType()).add("counted", _COUNTED).add("before", _COUNTED).add(
+    "stored", BooleanType())
+_DAILY = StructType().add("accident_date", DateType()).add("Accident_Severity", IntegerType()).add(
+    "accidents", LongType())
 
-    Late deliveries are dropped before any state is touched; the state keeps each accident's
-    latest on-time delivery, so a revision inside the window moves it between severities.
-    """
-    stream = read_stream(spark, source, ACCIDENTS_SCHEMA, max_files_per_trigger)
-    dated = stream.withColumn("accident_date", accident_date("Date"))
-    due = F.col("accident_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(ON_TIME_DAYS))
-    on_time = dated.where(F.col(KEY).isNotNull() & F.col("accident_date").isNotNull()
-                          & (F.col(LOADED) <= due))
-    agg = on_time.groupBy(KEY).agg(F.max(F.struct(
-        LOADED, "accident_date", "Accident_Severity")).alias("cur"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        changelog_writer(f"{root}/changes"))
-    run_until_caught_up(writer, f"{root}/checkpoint")
-    latest = latest_changes(spark, f"{root}/changes")
-    return latest.groupBy(F.col("cur.accident_date").alias("accident_date"),
-                          F.col("cur.Accident_Severity").alias("Accident_Severity")).agg(
-        F.count(F.lit(1)).alias("accidents"))
 
+def daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The daily counts table as the last merged batch left it."""
+    folder = published(spark, root).get("daily")
+    return spark.read.schema(_DAILY).parquet(f"{root}/{folder}") if folder else spark.createDataFrame([], _DAILY)
 
-# --- Fatal alerts -------------------------------------------------------------------------
 
-def new_fatal_alerts(spark: SparkSession, source: str, root: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """One alert per accident first reported fatal, with deliveries seen before that report.
+def merge_daily_counts(spark: SparkSession, root: str, batch: DataFrame, batch_id: int | None = None) -> None:
+    """Bring the daily counts table up to date with a batch of deliveries.
 
-    ``root/alerts`` gets one row per accident, once, in the batch that first reports it fatal.
-    Deliveries arrive in any order, so the returned table takes times and counts from all of them.
+    Each accident's latest on-time delivery is stored. Where a batch changes it, the accident is taken from
+    the count that it was in and added to its new one. Deliveries and counts appear together.
     """
-    changes, alerts = changelog_writer(f"{root}/changes"), changelog_writer(f"{root}/alerts")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fatal = batch.where(F.col("fatal_loaded_at").isNotNull())
-        new = fatal.select(KEY, "fatal_loaded_at")
-        try:
-            sent = batch.sparkSession.read.parquet(f"{root}/alerts")
-            new = new.join(sent.where(F.col("batch_id") < batch_id), KEY, "left_anti")
-        except AnalysisException as error:
-            if not is_missing(error):
-                raise
-        alerts(new, batch_id)
-        changes(fatal, batch_id)
+    if has_batch(spark, root, batch_id):
+        return
+    dated = batch.withColumn("accident_date", accident_date("Date"))
+    due = F.col("accident_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(ON_TIME_DAYS))
+    latest = F.struct(F.col(LOADED).alias("at"), "accident_date", F.col("Accident_Severity").alias("severity"))
+    fresh = dated.where(F.col(LOADED) <= due).select(
+        KEY, latest.alias("counted"), F.lit(None).cast(_COUNTED).alias("before"), F.lit(False).alias("stored"))
+
+    def merged(rows: DataFrame, together: list[str]) -> DataFrame:
+        return rows.groupBy(*together).agg(
+            F.max(F.when(F.col("stored"), F.col("counted"))).alias("before"),
+            F.max("counted").alias("counted")).withColumn("stored", F.lit(True))
+
+    new = merged_buckets(spark, root, _ON_TIME, fresh, KEY, merged)
+    if new:
+        moved = spark.read.schema(_ON_TIME).parquet(f"{root}/{next(iter(new.values()))}").where(
+            "NOT counted <=> before").select(F.inline(F.array(*[
+                F.struct(F.col(f"{c}.accident_date"), F.col(f"{c}.severity").alias("Accident_Severity"),
+                         F.lit(n).cast("long").alias("accidents")) for c, n in (("counted", 1), ("before", -1))])))
+        folder = f"daily-{uuid.uuid4().hex}"
+        daily_counts(spark, root).union(moved.where("accident_date IS NOT NULL")).groupBy(
+            "accident_date", "Accident_Severity").agg(F.sum("accidents").alias("accidents")).where(
+            "accidents > 0").write.parquet(f"{root}/{folder}")
+        new |= {"daily": folder}
+    publish(spark, root, new, batch_id)
 
-    stream = read_stream(spark, source, ACCIDENTS_SCHEMA, max_files_per_trigger)
-    agg = stream.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-        F.min(F.when(F.col("Accident_Severity") == 1, F.col(LOADED))).alias("fatal_loaded_at"),
-        F.collect_set(LOADED).alias("seen"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(write)
-    run_until_caught_up(writer, f"{root}/checkpoint")
-    latest = latest_changes(spark, f"{root}/changes")
-    earlier = F.size(F.filter("seen", lambda t: t < F.col("fatal_loaded_at")))
-    return latest.select(KEY, "fatal_loaded_at", earlier.cast("bigint").alias("earlier_deliveries"))
+
+def daily_severity_counts(spark: SparkSession, source: str, root: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Accidents per (day, severity) from deliveries made within 30 days of the accident."""
+    table = f"{root}/counts"
+    merge_stream(spark, source, root, lambda batch, n: merge_daily_counts(spark, table, batch, n),
+                 max_files_per_trigger)
+    return daily_counts(spark, table)
 
 
 # --- Casualty enrichment ------------------------------------------------------------------

@@ -41,23 +41,41 @@ def best_matches(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, names:
     stats = [(_statistics(queries, s), _statistics(rows, s)) for s in levels]
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     coarse = stats[0][0] @ stats[0][1].T if stats else np.zeros((len(queries), len(rows)))
+    longest = np.sqrt(np.einsum("ij,ij->i", rows, rows).max(initial=0))
     for i, query in enumerate(queries):
         other = np.flatnonzero(names != own[i])
         likely = other if len(other) <= 4 * k else other[
             np.argpartition(-coarse[i][other], 4 * k - 1)[:4 * k]]
+        # No sum of products, whole or in part, is larger than this.
+        largest = longest * np.sqrt(query @ query)
         scores = rows[likely] @ query
         floor = np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
-        # Bounds are sums of rounded terms; scores are whole numbers, exact as doubles.
-        slack = 1e-6 * (1 + np.abs(floor)) if np.isfinite(floor) else 0
+        slack = 1e-10 * largest  # more than rounding can take from a bound or a score
         left = other[coarse[i][other] >= floor - slack] if stats else other
         for mine, theirs in stats[1:]:
             left = left[theirs[left] @ mine[i] >= floor - slack]
-        scores = rows[left] @ query
+        scores = exact_scores(rows[left], query, largest)
         best = np.lexsort((names[left], -scores))[:k]
         out.append((np.full(len(best), i), left[best], scores[best]))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
+def exact_scores(rows: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
+    """Inner products of whole numbers that come as doubles; none of their sums exceeds ``largest``.
+
+    Doubles are exact up to 2^53 and long integers up to 2^63. Beyond that Python's integers add up the
+    products, and a result that no long can hold becomes the nearest one that it can.
+    """
+    if largest < 2 ** 52:
+        return (rows @ query).astype(np.int64)
+    if largest < 2 ** 62:
+        return rows.astype(np.int64) @ query.astype(np.int64)
+    whole = list(map(int, query))
+    most = 2 ** 63 - 1
+    return np.array([max(-most, min(most, sum(a * int(b) for a, b in zip(whole, row, strict=True))))
+                     for row in rows.tolist()], np.int64)
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id",
             vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows with the highest inner product for each row that ``is_query`` picks.
@@ -106,7 +124,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "ve
                 i, j, scores = best_matches(np.frombuffer(asked).reshape(-1, length),
                                             np.frombuffer(data).reshape(-1, length), own, ids, k)
                 yield pa.record_batch({"query_id": pa.array(own[i]), "vec_id": pa.array(ids[j]),
-                                       "score": pa.array(scores.astype(np.int64))})
+                                       "score": pa.array(scores)})
 
     found = held.join(asked, ["share", "length"]).mapInArrow(
         matched, "query_id long, vec_id long, score long")

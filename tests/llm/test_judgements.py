@@ -155,6 +155,21 @@ def test_nearest_vectors_match_exact_scores(spark):
     assert len(few) == 3 and nearest(vectors.limit(0), F.lit(True)).collect() == []
 
 
+@pytest.mark.parametrize("size", [3e3, 1e5, 1e6])
+def test_large_components_are_scored_exactly(spark, size):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 24)) * size
+    x[50:400] = x[rng.integers(0, 50, 350)] + rng.integers(-3, 4, (350, 24)) / 1024  # nearly equal scores
+    whole = [[int(v) for v in row] for row in np.floor(x * 1024)]
+    most, want = 2 ** 63 - 1, []
+    for q in range(0, 400, 100):
+        scores = [max(-most, min(most, sum(a * b for a, b in zip(row, whole[q], strict=True)))) for row in whole]
+        order = sorted((i for i in range(400) if i != q), key=lambda i: (-scores[i], i))[:10]
+        want += [(q, k, i, scores[i]) for k, i in enumerate(order, 1)]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, nearest(vectors, F.col("vec_id") % 100 == 0).collect())) == want
+
+
 def test_main_text_without_what_the_site_repeats(spark):
     def page(i: int, body: str) -> tuple[int, str, str]:
         # A made-up site: the same words around a text of its own.

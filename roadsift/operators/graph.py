@@ -6,32 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadsift.operators.persist import write_table
+from roadsift.operators.skew import look_up
 from roadsift.settings import scratch_path
 
-# A node with more than this share of all links is busy. There are fewer than 2 / share such nodes.
-BUSY_SHARE = 1e-4
-
-
-def _with_least(links: DataFrame, least: DataFrame, busy_at: float) -> DataFrame:
-    """Add ``m``, the value that ``least`` has for each link's ``a``.
-
-    The busy nodes, whose number is bounded, are sent to every task, so their links stay where they
-    are instead of meeting in one task.
-    """
-    busy = least.where(F.col("n") > busy_at).select("a", F.col("m").alias("busy_m"))
-    looked_up = links.join(F.broadcast(busy), "a", "left")
-    others = looked_up.where("busy_m IS NULL").select("a", "b").join(
-        least.where(F.col("n") <= busy_at).select("a", "m"), "a")
-    return looked_up.where("busy_m IS NOT NULL").select("a", "b", F.col("busy_m").alias("m")).union(others)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Name each linked node's component by its smallest node: ``node`` and ``root``.
 
     ``edges`` has the columns ``a`` and ``b`` of one orderable type; nulls and self-links are ignored,
     so a node without links to others is not in the result. Two steps take turns until nothing
     changes: every node's larger neighbours are linked to its smallest neighbour, then its smaller
-    neighbours to the smallest of them. Chains halve with each round, which makes long ones cheap.
+    neighbours to the smallest of them. Chains halve with each round, which makes long ones cheap, and a
+    node with very many links does not bring them to one task.
     """
     spark = edges.sparkSession
     out = scratch_path(spark, "components")
@@ -49,12 +34,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 links.select("b", "b").distinct())
         before, step = state, step + 1
-        busy_at = max(state[0] * BUSY_SHARE, 1000)
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.count("*").alias("n"), F.least("a", F.min("b")).alias("m"))
-        large = _with_least(both, least, busy_at).where("b > a AND b != m").select(
+        large = look_up(both, least, "a", 2 * state[0]).where("b > a AND b != m").select(
             F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.count("*").alias("n"), F.min("b").alias("m"))
-        small = _with_least(large, least, busy_at).where("b != m").select(
+        small = look_up(large, least, "a", state[0]).where("b != m").select(
             F.col("b").alias("a"), F.col("m").alias("b"))
         links = written(small.union(least.select("a", F.col("m").alias("b"))), step)

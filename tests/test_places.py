@@ -9,7 +9,7 @@ from math import asin, cos, radians, sin, sqrt
 
 import pytest
 
-from roadsift.operators import graph
+from roadsift.operators import graph, skew
 from roadsift.operators.patterns import frequent_patterns
 from roadsift.plans.places import accident_blackspots, blackspots, fatal_condition_patterns
 
@@ -65,7 +65,7 @@ def test_larger_radius_only_merges_spots(spark, sf_small):
 
 
 def test_components_with_busy_nodes(spark, monkeypatch):
-    monkeypatch.setattr(graph, "max", lambda a, b: 5, raising=False)  # every node with over 5 links is busy
+    monkeypatch.setattr(skew, "BUSY_ROWS", 5)  # every node with over 5 links is busy
     chance = random.Random(6)
     links = [(0, i) for i in range(1, 200)] + [(chance.randrange(200, 900), chance.randrange(200, 900))
                                                for _ in range(450)] + [(900 + i, 901 + i) for i in range(99)]
@@ -76,6 +76,13 @@ def test_components_with_busy_nodes(spark, monkeypatch):
     assert graph.connected_components(edges.limit(0)).collect() == []
 
 
+def test_components_of_a_chain_and_a_star(spark):
+    edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(3, 3), (None, 1)]
+    found = {r.node: r.root for r in graph.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in range(7, 60)}
+    assert graph.connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
 def plain_patterns(rows, fields, least: float) -> dict:
     counts, flagged = Counter(), Counter()
     for *values, flag in rows:

@@ -18,8 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadsift.operators.graph import connected_components
+from roadsift.operators.skew import look_up
+
 from .common import encoded, partitions, pieces, read, saved
-from .components import components
 
 BITS = 64
 _LEAF = 64
@@ -144,7 +146,7 @@ def near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: st
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     rows = saved(rows.mapInArrow(prints, f"id {kind}, fingerprint long"), "fingerprints")
-    distinct = rows.groupBy("fingerprint").agg(F.min("id").alias("id"))
+    distinct = rows.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
     layouts = _layouts(distance)
     top = min(sum(w for _, w in layout[:2]) for layout in layouts)
@@ -191,12 +193,14 @@ def near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: st
     nodes = distinct.select("fingerprint").mapInArrow(
         laid_out, "layout int, top int, value long").repartition(
         partitions(spark), "layout", "top").sortWithinPartitions("layout", "top")
-    groups = components(nodes.mapInArrow(joined, "a long, b long"))
+    groups = connected_components(nodes.mapInArrow(joined, "a long, b long"))
     named = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    named = saved(named.select("fingerprint", "id",
+    named = saved(named.select("fingerprint", "id", "copies",
                                F.coalesce("root", "fingerprint").alias("root")), "groups")
-    smallest = named.groupBy("root").agg(F.min("id").alias("component"))
-    return rows.join(named.drop("id").join(smallest, "root").drop("root"), "fingerprint").select(
+    # Both a text with very many copies and a group of very many texts stay spread over tasks.
+    smallest = named.groupBy("root").agg(F.min("id").alias("component"), F.count("*").alias("n"))
+    members = look_up(named.select("fingerprint", "copies", "root"), smallest, "root", named.count())
+    return look_up(rows, saved(members.drop("root"), "members"), "fingerprint", rows.count(), "copies").select(
         "id", "fingerprint", "component")
 
 

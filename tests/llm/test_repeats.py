@@ -9,9 +9,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 from roadsift.llm.common import held_out, saved
-from roadsift.llm.components import components
 from roadsift.llm.simhash_dedup import near_copies
 from roadsift.llm.substring_dedup import remove_repeats
+from roadsift.operators import skew
 
 # All texts here are random words made up for the test.
 SCHEMA = "doc_id long, text string, share int, n_words string, C0 string"
@@ -118,11 +118,15 @@ def test_near_copies_of_null_ids_and_empty_tables(spark):
     assert near_copies(docs.limit(0)).collect() == []
 
 
-def test_components_of_a_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(3, 3), (None, 1)]
-    found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in range(7, 60)}
-    assert components(spark.createDataFrame([], "a long, b long")).collect() == []
+def test_near_copies_with_busy_texts_and_groups(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BUSY_ROWS", 3)  # what more than three rows share is busy
+    texts = made_up_texts(4, 20) + ["copied text that many have"] * 30 + [""] * 9
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    first: dict = {}
+    found = {r.id: r for r in near_copies(docs).collect()}
+    assert len(found) == len(texts)
+    for i, r in sorted(found.items()):
+        assert r.component == found[first.setdefault(r.fingerprint, i)].component <= i
 
 
 def test_saved_tables_are_new_each_time(spark):

@@ -9,6 +9,8 @@ with a null or negative feature, as a count model requires.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +53,18 @@ def fit_model(name: str, train: DataFrame, depth: int = 10, trees: int = 10, l2:
     raise ValueError(f"unknown model {name}")
 
 
-def _scored(name: str, model, test: DataFrame) -> DataFrame:
+def _scored(name: str, model, test: DataFrame, keys: Sequence[str]) -> DataFrame:
     out = C.score(model, test)
-    return out.select(F.lit(name).alias("model"), *S.ROW_KEYS, S.LABEL, "prediction",
+    return out.select(F.lit(name).alias("model"), *keys, S.LABEL, "prediction",
                       C.positive_score(out, name != "linear_svm").alias("score"))
 
 
-def scored_test_rows(table: DataFrame, names=MODEL_NAMES) -> DataFrame:
+def scored_test_rows(table: DataFrame, names=MODEL_NAMES, keys: Sequence[str] = S.ROW_KEYS) -> DataFrame:
     """(model, keys, label, prediction, score) for every test row and model."""
     train, test = split_inputs(table)
     train = train.persist()
     try:
-        parts = [_scored(n, fit_model(n, train), test) for n in names]
+        parts = [_scored(n, fit_model(n, train), test, keys) for n in names]
     finally:
         train.unpersist()
     out = parts[0]

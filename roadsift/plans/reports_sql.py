@@ -12,7 +12,7 @@ current AS (
 """
 
 _FATAL = "CASE WHEN Accident_Severity = 1 THEN 1 ELSE 0 END"
-_DATE = """coalesce(
+DATE = """coalesce(
   CASE WHEN regexp_full_match(trim(Date), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
        THEN try_strptime(trim(Date), '%d/%m/%Y')::DATE END,
   CASE WHEN regexp_full_match(trim(Date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -39,7 +39,7 @@ FATALITY_RATE_BY_HIGHWAY_AUTHORITY_SQL = _rates(
 HOURLY_ACCIDENT_PROFILE_SQL = _rates(f"{_HOUR} AS hour")
 
 MONTHLY_SEVERITY_TREND_SQL = f"""
-WITH {CURRENT_CTE}, dated AS (SELECT *, {_DATE} AS d FROM current)
+WITH {CURRENT_CTE}, dated AS (SELECT *, {DATE} AS d FROM current)
 SELECT strftime(d, '%Y-%m') AS month, Accident_Severity, count(*)::BIGINT AS accidents
 FROM dated WHERE d IS NOT NULL GROUP BY ALL
 """

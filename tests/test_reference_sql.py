@@ -35,6 +35,8 @@ JOBS = [
         "accident_incremental_restart", "stream_accident_dedup", "stream_revised_accidents",
         "stream_daily_severity_counts", "stream_new_fatal_accidents",
         "stream_casualty_enrichment"]),
+    ("trends", "trends_sql", ["monthly_accidents_nowcast", "feature_drift_by_month"]),
+    ("outliers", "outliers_sql", ["authority_excess_fatalities", "unusual_accident_records"]),
 ]
 
 CASES = [(mod, sql, name) for mod, sql, names in JOBS for name in names]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadsift.operators.persist import materialize
@@ -17,46 +18,28 @@ def frequent_patterns(rows: DataFrame, fields: Sequence[str], flag: str, min_sha
     An item is a text ``field=value``; -1 and null give none. ``flagged`` counts rows where ``flag``
     is true. Rows with equal values are counted first and then stand for all their copies.
 
-    Patterns grow by one item at a time. A larger pattern is counted only in rows that have all its
-    parts, and only if these are frequent themselves. A row has a fixed number of patterns, so there are
-    at most that number divided by ``min_share`` frequent ones, which the driver hands on.
+    A pattern cannot be more frequent than its items. So values that are too rare alone are left out before
+    the rows are counted by every set of up to ``longest`` fields, all in one aggregation.
     """
     fields = sorted(fields)
-    items = F.array_compact(F.array(*[F.when(F.col(f) != -1, F.concat(F.lit(f"{f}="), f)) for f in fields]))
-    kinds = materialize(rows.groupBy(*fields).agg(
-        F.count("*").alias("rows"), F.count_if(flag).alias("flagged")).select(
-        items.alias("items"), "rows", "flagged"))
+    kinds = materialize(rows.select(*[F.when(F.col(f) != -1, F.col(f)).alias(f) for f in fields], flag).groupBy(
+        *fields).agg(F.count("*").alias("rows"), F.count_if(flag).alias("flagged")))
     least = (kinds.agg(F.sum("rows")).first()[0] or 0) * min_share
 
-    def counted(candidates: DataFrame) -> DataFrame:
-        return candidates.select(F.explode("patterns").alias("items"), "rows", "flagged").groupBy("items").agg(
-            F.sum("rows").alias("rows"), F.sum("flagged").alias("flagged")).where(F.col("rows") >= least)
-
-    grown = kinds.withColumn("patterns", F.transform("items", lambda x: F.array(x)))
-    found = materialize(counted(grown))
-    levels = [found]
-    for _ in range(longest - 1):
-        frequent = [r[0] for r in found.select("items").collect()]
-        if not frequent:
-            break
-        known = F.array_intersect("patterns", F.array(*[F.array(*map(F.lit, p)) for p in frequent]))
-        kept = grown.withColumn("patterns", known)
-
-        def longer(pattern: Column) -> Column:
-            """The pattern with each later item of the row."""
-            place = F.array_position(F.col("items"), F.element_at(pattern, -1)).cast("int")
-            later = F.slice(F.col("items"), place + 1, F.size("items"))
-            return F.transform(later, lambda x: F.array_append(pattern, x))
-
-        def all_parts_frequent(pattern: Column) -> Column:
-            return F.forall(pattern, lambda x: F.array_contains(F.col("patterns"), F.array_remove(pattern, x)))
-
-        longer_ones = F.flatten(F.transform("patterns", longer))
-        grown = kept.withColumn("longer", longer_ones).withColumn(
-            "patterns", F.filter("longer", all_parts_frequent)).drop("longer")
-        found = materialize(counted(grown))
-        levels.append(found)
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out
+    def counted(df: DataFrame, longest: int) -> DataFrame:
+        sets = [list(s) for n in range(1, longest + 1) for s in combinations(fields, n)]
+        return df.groupingSets(sets, *fields).agg(
+            F.sum("rows").alias("rows"), F.sum("flagged").alias("flagged"),
+            (len(fields) - F.bit_count(F.grouping_id())).alias("size")).where(F.col("rows") >= least)
+
+    # At most one value in ``min_share`` of a field is frequent, so the driver can hand them on.
+    common: dict[str, list] = {f: [] for f in fields}
+    for r in counted(kinds, 1).collect():
+        for f in fields:
+            if r[f] is not None:
+                common[f].append(r[f])
+    usable = kinds.select(*[F.when(F.col(f).isin(common[f]), F.col(f)).alias(f) for f in fields], "rows", "flagged")
+    items = F.array_compact(F.array(*[F.concat(F.lit(f"{f}="), f) for f in fields]))
+    # A group with fewer items than fields is one of rows without a value.
+    return counted(usable, min(longest, len(fields))).withColumn("items", items).where(
+        F.size("items") == F.col("size")).select("items", "rows", "flagged")

@@ -106,6 +106,17 @@ def test_patterns_match_counting_all_sets(spark):
     assert frequent_patterns(df.limit(0), fields, "flag", 0.05).collect() == []
 
 
+def test_thousands_of_patterns_can_be_frequent(spark):
+    chance = random.Random(5)
+    fields = [f"F{i}" for i in range(8)]
+    rows = [(*(chance.randrange(1, 7) for _ in fields), chance.random() < 0.3) for _ in range(3000)]
+    df = spark.createDataFrame(rows, ", ".join([*(f"{f} int" for f in fields), "flag boolean"]))
+    found = {tuple(r["items"]): (r["rows"], r["flagged"])
+             for r in frequent_patterns(df, fields, "flag", 0.001).collect()}
+    assert len(found) > 10_000
+    assert found == plain_patterns(rows, fields, 3)
+
+
 def test_fatal_patterns_laws(spark, sf_small):
     rows = {r.pattern: r for r in fatal_condition_patterns(spark, sf_small).collect()}
     assert {r["items"] for r in rows.values()} == {1, 2, 3}

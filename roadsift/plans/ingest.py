@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsift.operators.versions import publish, published
@@ -34,19 +34,20 @@ def quarantine_reason(df: DataFrame, table: str):
 
 
 def ingest_exports(spark: SparkSession, exports: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write typed, quarantined tables for each export and return per-table row counts."""
+    """Write typed, quarantined tables for each export and return per-table row counts.
+
+    The rows of ``exports`` are counted when the result is read, so a caller who ignores it reads them once.
+    """
     parts, run = [], f"run-{uuid.uuid4().hex}"
     for table in EXPORTS:
-        df, read = exports[table], Observation()
-        tagged = df.withColumn("ingest_outcome", quarantine_reason(df, table)).observe(
-            read, F.count(F.lit(1)).alias("rows"))
+        df = exports[table]
+        tagged = df.withColumn("ingest_outcome", quarantine_reason(df, table))
         path = f"{out_dir}/{run}/{table}"
         tagged.write.mode("errorifexists").partitionBy("ingest_outcome").parquet(path)
-        written = spark.read.parquet(path)
-        parts.append(written.agg(
-            F.lit(table).alias("table_name"), F.lit(read.get["rows"]).cast("bigint").alias("rows_read"),
-            F.count_if(F.col("ingest_outcome") == OK).alias("rows_written"),
-            F.count_if(F.col("ingest_outcome") != OK).alias("rows_quarantined")))
+        parts.append(df.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows_read")).crossJoin(
+            spark.read.parquet(path).agg(
+                F.count_if(F.col("ingest_outcome") == OK).alias("rows_written"),
+                F.count_if(F.col("ingest_outcome") != OK).alias("rows_quarantined"))))
     publish(spark, out_dir, dict.fromkeys(EXPORTS, run))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from roadsift.operators.classify import fit_logistic_regression
 from roadsift.operators.history import latest_per_key
+from roadsift.operators.prepare import assemble_features
 from roadsift.plans.history import ACCIDENT_COLUMNS, merge_deliveries
-from roadsift.plans.ingest import ingest_exports, read_exports, written_table
+from roadsift.plans.ingest import ingest_accident_exports, ingest_exports, read_exports, written_table
 from roadsift.plans.approx import approx_casualty_age_quantiles, \
     approx_distinct_accidents_by_authority
 from roadsift.functions.columns import normalise_code_text
@@ -57,6 +59,13 @@ def test_csv_ingest_keeps_text_keys_and_quarantines(spark, tmp_path):
     assert written_table(spark, out, "accidents").count() == 2  # a second run replaces the first
 
 
+def test_models_still_score_after_an_ingest(spark, sf_small, out_dir):
+    assert ingest_accident_exports(spark, sf_small, out_dir).count() == 3
+    rows = spark.createDataFrame([(x, int(x > 4)) for x in range(10)], "x int, label int")
+    df = assemble_features(rows, ["x"])
+    assert fit_logistic_regression(df, "label").transform(df).where("prediction = label").count() == 10
+
+
 def test_csv_columns_are_matched_by_header_name(spark, tmp_path):
     # Made-up export rows, in files that order their columns differently.
     (tmp_path / "a.csv").write_text(

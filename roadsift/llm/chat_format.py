@@ -5,9 +5,9 @@ after each turn, and what an output has beyond the one before it is the new turn
 output does not begin with the one before it, the template has rewritten history, and the turn is
 marked. Rendering a stand-in for an answer's text shows which of its characters are the text itself.
 
-Few templates look back far, so a long conversation is rendered from a few turns back, as long as
-that gives the turns between the same parts as before. Where it does not, more turns are kept, up to
-the whole conversation.
+What a template does with earlier turns cannot be told from outside, so each turn is rendered with all
+turns before it. That takes long for very long conversations. Whoever knows how far back a template looks
+can say so, and then no more turns than these are rendered again.
 """
 
 from __future__ import annotations
@@ -61,24 +61,29 @@ def read_instruction(part: str) -> Turn:
 
 
 class Chat:
-    """One conversation while its turns are rendered."""
+    """One conversation while its turns are rendered.
 
-    def __init__(self, template: Callable[[list[Turn]], str], context: int = 4) -> None:
-        self.template, self.room = template, 2 * context
+    ``looks_back`` is the number of turns before a turn that can change its part, or that it can change. None
+    stands for all of them.
+    """
+
+    def __init__(self, template: Callable[[list[Turn]], str], looks_back: int | None = None) -> None:
+        self.template = template
+        # Many templates add something to the first turn, so a later one is never rendered alone.
+        self.kept = None if looks_back is None else max(looks_back, 1)
         self.turns: list[Turn] = []
-        self.parts: list[str] = []
         self.shown = ""
 
     def add(self, role: str, text: str, answer: bool) -> tuple[str, int | None, int | None, bool]:
         """The next turn's part, the range of an answer's text in it, and whether history changed."""
-        if len(self.turns) >= self.room:
-            self._shorten()
+        if self.kept is not None and len(self.turns) > self.kept:
+            self.turns = self.turns[-self.kept:]
+            self.shown = self.template(self.turns)
         self.turns.append((role, text))
         output = self.template(self.turns)
         kept = output.startswith(self.shown)
         at = len(self.shown if kept else os.path.commonprefix([output, self.shown]))
         part, self.shown = output[at:], output
-        self.parts.append(part)
         start = end = None
         if answer:
             probe = self.template([*self.turns[:-1], (role, _STAND_IN)])
@@ -87,29 +92,17 @@ class Chat:
                 start, end = len(head), len(part) - len(tail)
         return part, start, end, not kept
 
-    def _shorten(self) -> None:
-        """Go on from the later half of the turns, if that shows them as before."""
-        turns, parts, shown = self.turns[len(self.turns) // 2:], [], ""
-        for i in range(len(turns)):
-            output = self.template(turns[:i + 1])
-            parts.append(output[len(shown):])
-            shown = output
-        # The first of them now opens the text, where many templates add something.
-        if parts[1:] == self.parts[len(self.parts) - len(parts) + 1:]:
-            self.turns, self.parts, self.shown = turns, parts, shown
-        else:
-            self.room *= 2
-
 
 def format_turns(turns: DataFrame, template: Callable[[list[Turn]], str] = instructions,
                  conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", looks_back: int | None = None) -> DataFrame:
     """Add to every row ``formatted``, the turn's part of the training text.
 
     A conversation's parts in order make up its text. ``loss_start`` and ``loss_end`` are the range
     of an answer's text within its part, null for other turns and where the template hides it.
     ``rewrites`` says that rendering this turn changed what earlier turns had given: such a
-    conversation has no fixed parts, and its turns before that are not to be trained on.
+    conversation has no fixed parts, and its turns before that are not to be trained on. ``looks_back`` is
+    as in ``Chat``; ``instructions`` is known to render each turn by itself.
 
     A null role or text counts as empty. Rows come out by conversation and turn, nulls first, rows of
     one turn by role and text; repeated rows each are a turn. Columns with the added names are replaced.
@@ -121,14 +114,17 @@ def format_turns(turns: DataFrame, template: Callable[[list[Turn]], str] = instr
     rows = in_turn_order(turns.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)]),
                          conv, turn, role, text)
 
+    if template is instructions:
+        looks_back = 0
+
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chat, current = Chat(template), None
+        chat, current = Chat(template, looks_back), None
         for batch in batches:
             found = []
             for key, who, said in zip(*(batch.column(c).to_pylist() for c in (conv, role, text)),
                                       strict=True):
                 if (key,) != current:
-                    chat, current = Chat(template), (key,)
+                    chat, current = Chat(template, looks_back), (key,)
                 found.append(chat.add(who or "", said or "", who == ANSWERS))
             if found:
                 new = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (

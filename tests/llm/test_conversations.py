@@ -117,6 +117,19 @@ def test_any_template_is_followed_and_rewriting_is_seen():
     assert found == [False, False, True, False, False]
 
 
+def recalling(turns):
+    """Repeats the conversation's first text wherever a turn asks for it."""
+    return "".join(f"{role}:{turns[0][1] if text == 'again' else text};" for role, text in turns)
+
+
+def test_a_template_may_look_back_to_the_first_turn():
+    said = [("user", "again" if i in (37, 90) else f"text {i}") for i in range(100)]
+    chat = Chat(recalling)
+    assert "".join(chat.add(*turn, False)[0] for turn in said) == recalling(said)
+    near = Chat(numbered, 3)  # keeps as many turns as it is told to
+    assert [near.add(*turn, False)[0] for turn in said][-1] == "3:user:text 99;"
+
+
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "": ""}
 
 

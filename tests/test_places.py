@@ -7,10 +7,12 @@ from collections import Counter
 from itertools import combinations
 from math import asin, cos, radians, sin, sqrt
 
+import numpy as np
 import pytest
 
 from roadsift.operators import graph, skew
 from roadsift.operators.patterns import frequent_patterns
+from roadsift.operators.proximity import linked_points
 from roadsift.plans.places import accident_blackspots, blackspots, fatal_condition_patterns
 
 METRE = 360 / 40_030_174  # degrees of latitude
@@ -57,6 +59,17 @@ def test_blackspots_match_all_pairs(spark, radius):
     assert {r[0]: tuple(r)[1:] for r in found.collect()} == want
 
 
+def test_close_points_are_linked_across_cells_and_within_crowds():
+    chance = random.Random(8)
+    crowd = [(chance.uniform(0, 12) * METRE, chance.uniform(0, 400) * METRE) for _ in range(400)]
+    beside = [(x + 61 * METRE, y) for x, y in crowd]  # parts of it come near enough only by a few points
+    places = [*crowd, *beside, (70 * METRE, 9000 * METRE)]
+    found = linked_points(*map(np.array, zip(*places, strict=True)), 50.0).tolist()
+    near = [(i, j) for i, j in combinations(range(len(places)), 2) if metres(places[i], places[j]) <= 50]
+    roots = joined(len(places), near)
+    assert len(set(zip(found, roots, strict=True))) == len(set(found)) == len(set(roots))
+
+
 def test_larger_radius_only_merges_spots(spark, sf_small):
     near, far = ({r.Accident_Index: r.spot for r in accident_blackspots(spark, sf_small, radius).collect()}
                  for radius in (50.0, 5000.0))

@@ -23,6 +23,7 @@ from roadsift.operators.persist import materialize
 
 EARTH_RADIUS = 6_371_000.0
 CELL_WIDTH = 100  # times the distance
+FEW_CUBES = 200
 _COMPARED = 1_000_000  # pairs at once
 
 
@@ -61,16 +62,24 @@ def linked_points(longitude: np.ndarray, latitude: np.ndarray, radius: float) ->
     # Cubes further apart hold no neighbours. One of each two opposite steps is enough.
     steps = [s for s in product(range(-2, 3), repeat=3) if s > (0, 0, 0)
              and sum(max(abs(i) - 1, 0) ** 2 for i in s) <= 3]
+
+    def neighbours():
+        if len(known) <= FEW_CUBES:  # comparing all is faster then
+            yield np.triu_indices(len(known), 1)
+            return
+        for x, y, z in steps:
+            wanted = known + (x * wide[1] + y) * wide[2] + z
+            there = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            a = np.flatnonzero(known[there] == wanted)
+            yield a, there[a]
+
     unsure = []
-    for x, y, z in steps:
-        wanted = known + (x * wide[1] + y) * wide[2] + z
-        there = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-        a = np.flatnonzero(known[there] == wanted)
-        b = there[a]
+    for a, b in neighbours():
         near = _near(at[starts[a]], at[starts[b]], radius)
         for i, j in zip(a[near].tolist(), b[near].tolist(), strict=True):
             root[top(i)] = top(j)
-        more = ~near & (ends[a] - starts[a] + ends[b] - starts[b] > 2)
+        more = ~near & (ends[a] - starts[a] + ends[b] - starts[b] > 2) & _near(
+            at[starts[a]], at[starts[b]], 3.01 * radius)
         unsure += zip(a[more].tolist(), b[more].tolist(), strict=True)
     for i, j in unsure:
         if top(i) != top(j) and _any_near(at[starts[i]:ends[i]], at[starts[j]:ends[j]], radius):

@@ -10,7 +10,7 @@ from math import asin, cos, radians, sin, sqrt
 import numpy as np
 import pytest
 
-from roadsift.operators import graph, skew
+from roadsift.operators import graph, proximity, skew
 from roadsift.operators.patterns import frequent_patterns
 from roadsift.operators.proximity import linked_points
 from roadsift.plans.places import accident_blackspots, blackspots, fatal_condition_patterns
@@ -59,7 +59,9 @@ def test_blackspots_match_all_pairs(spark, radius):
     assert {r[0]: tuple(r)[1:] for r in found.collect()} == want
 
 
-def test_close_points_are_linked_across_cells_and_within_crowds():
+@pytest.mark.parametrize("few", [0, 10_000])
+def test_close_points_are_linked_across_cells_and_within_crowds(monkeypatch, few):
+    monkeypatch.setattr(proximity, "FEW_CUBES", few)
     chance = random.Random(8)
     crowd = [(chance.uniform(0, 12) * METRE, chance.uniform(0, 400) * METRE) for _ in range(400)]
     beside = [(x + 61 * METRE, y) for x, y in crowd]  # parts of it come near enough only by a few points

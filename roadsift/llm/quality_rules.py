@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,13 +119,17 @@ def apply_rules(docs: DataFrame, ratios: list[float], text_col: str = "text",
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "ratio", "kept")]
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    weights = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
+    # A subquery's value: as a constant, all ratios would be spelled out wherever Spark describes the plan.
+    weights = docs.sparkSession.createDataFrame(pa.table({"weights": pa.array(
+        [[float(f"{x:.4f}") for x in ratios]], pa.list_(pa.float64()))})).scalar()
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
-    def figures(words: Column) -> Column:
-        total = F.aggregate(words, F.lit(0.0), lambda t, w: t + sum(
+    def total(words: Column, weights: Column) -> Column:
+        grams = F.aggregate(words, F.lit(0.0), lambda t, w: t + sum(
             F.get(weights, g) for g in _grams(w)))
-        total = F.aggregate(_pairs(words), total, lambda t, g: t + F.get(weights, g))
+        return F.aggregate(_pairs(words), grams, lambda t, g: t + F.get(weights, g))
+
+    def figures(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -133,7 +138,8 @@ def apply_rules(docs: DataFrame, ratios: list[float], text_col: str = "text",
             _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias(
                 "n_dup_lines"),
             _repeated(words).alias("n_repeat_words"),
-            (total / F.nullif(3 * F.size(words), F.lit(0))).alias("ratio"))
+            (_let(F.col("`gram weights`"), lambda w: total(words, w))
+             / F.nullif(3 * F.size(words), F.lit(0))).alias("ratio"))
 
     def judged(x: Column) -> Column:
         failed = (x.n_words < 20) | (100 * x.n_repeat_words > 30 * x.n_words)
@@ -144,7 +150,8 @@ def apply_rules(docs: DataFrame, ratios: list[float], text_col: str = "text",
             (~failed & (x.ratio >= threshold)).alias("kept"))
 
     rules = _let(_let(_words(text), figures), judged)
-    return docs.select(*[F.col(f"`{c}`") for c in names], rules.alias("quality rules")).select(
+    return docs.withColumn("gram weights", weights).select(
+        *[F.col(f"`{c}`") for c in names], rules.alias("quality rules")).select(
         *[F.col(f"`{c}`") for c in names], "`quality rules`.*")
 
 

@@ -69,6 +69,12 @@ def test_words_repeated_in_a_row_are_not_good_text(spark):
     assert len(found) == 200 and {r.doc_id for r in found if r.kept} == {i for i, _ in rows if i % 2}
 
 
+def test_plans_do_not_spell_out_the_ratios(spark, capsys):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    quality_rules.apply_rules(docs, [i / 7 for i in range(quality_rules.BUCKETS)]).explain(True)
+    assert 1000 < len(capsys.readouterr().out) < 100_000
+
+
 def test_languages_of_held_out_texts(spark, sf_mid):
     docs = read(spark, sf_mid, "documents")
     filters = language_id.trained_filters(docs)
